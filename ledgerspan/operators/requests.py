@@ -20,6 +20,22 @@ DEFAULT_PREFIX = "REPORT"
 RUN_TIME_FORMAT = "MM.dd.yyyy-HHmmss.SSS"
 
 
+def report_name(prefix, path, unit, period, submitted_ts):
+    """``<prefix>_<mode>_<UNIT>-<period>_<MM.dd.yyyy-HHmmss.SSS>``; mode is ``Range`` for range entries."""
+    mode = F.when(path == "range", F.lit("Range")).otherwise(path)
+    return F.concat(
+        F.coalesce(prefix, F.lit(DEFAULT_PREFIX)),
+        F.lit("_"),
+        mode,
+        F.lit("_"),
+        F.upper(unit),
+        F.lit("-"),
+        period,
+        F.lit("_"),
+        F.date_format(submitted_ts, RUN_TIME_FORMAT),
+    )
+
+
 def last_closed_periods(requests: DataFrame) -> DataFrame:
     """The last closed month and quarter implied by each request's run date."""
     as_of = F.col("as_of")
@@ -76,18 +92,7 @@ def request_report_names(requests: DataFrame, ledger: DataFrame, date_col: str =
     all_requests = v.where(F.col("path") == "all")
     named_all = all_requests.join(periods, all_requests["freq"] == periods["unit"]).drop("freq")
     named = named_fixed.unionByName(named_all)
-    mode = F.when(F.col("path") == "range", F.lit("Range")).otherwise(F.col("path"))
-    name = F.concat(
-        F.coalesce(F.col("prefix"), F.lit(DEFAULT_PREFIX)),
-        F.lit("_"),
-        mode,
-        F.lit("_"),
-        F.upper(F.col("unit")),
-        F.lit("-"),
-        F.col(PERIOD),
-        F.lit("_"),
-        F.date_format(F.col("submitted_ts"), RUN_TIME_FORMAT),
-    )
+    name = report_name(F.col("prefix"), F.col("path"), F.col("unit"), F.col(PERIOD), F.col("submitted_ts"))
     return named.select("request_id", PERIOD, name.alias("report_name"))
 
 

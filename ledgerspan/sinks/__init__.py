@@ -1 +1 @@
-"""sinks"""
+"""Sinks: report folders with one headered CSV file each."""
