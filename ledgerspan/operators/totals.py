@@ -25,8 +25,9 @@ ROW_COUNT = "row_count"
 SUM_TYPE = "decimal(38,6)"
 
 
-def amount_aggregates(amount: Column = F.col(AMOUNT)) -> list[Column]:
-    """Exact sum, count of non-null amounts and row count."""
+def amount_aggregates(amount: Column | None = None) -> list[Column]:
+    """Exact sum, count of non-null amounts and row count (of BAL_AMT by default)."""
+    amount = F.col(AMOUNT) if amount is None else amount
     return [
         F.sum(amount).cast(SUM_TYPE).alias(AMOUNT_SUM),
         F.count(amount).alias(AMOUNT_COUNT),
