@@ -182,8 +182,13 @@ def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str])
         *entry_cols,
         F.explode(F.sequence(F.coalesce(first, F.lit(sentinel)), last)).alias("__month"),
     )
-    keyed = partials.where(F.col(MONTH_INDEX).isNotNull()).withColumn(
-        "__month", F.greatest(F.col(MONTH_INDEX), F.lit(sentinel))
+    # Undated partials get key -1, which no entry covers (month indexes of real
+    # years are positive). A null key would let the optimizer push a not-null
+    # filter below the partial aggregate, and the branches of a run that share
+    # these partials could then no longer reuse one ledger scan.
+    idx = F.col(MONTH_INDEX)
+    keyed = partials.withColumn(
+        "__month", F.when(idx.isNotNull(), F.greatest(idx, F.lit(sentinel))).otherwise(F.lit(-1))
     )
     joined = keyed.join(_broadcast_if_small(months, rows), "__month")
     return joined.groupBy(*entry_cols, *GROUP_KEYS).agg(*merge_aggregates())
