@@ -14,7 +14,7 @@ are plain arithmetic inside whole-stage codegen:
 
 Labels (``2019M03``, ``2019Q1``) are rendered from the indexes only where a
 report needs them, usually after aggregation, so the per-row cost is one
-regular expression and a few integer operations.
+regular expression and one strict date parse.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 # Leading white space, then the date part, then white space or the end.
 _DATE_PART = r"^\s*(\d{1,2}/\d{1,2}/\d{4})(?:\s|$)"
+# Month index 12 (January of year 1) is the first month counted by months_between.
+_EPOCH = "0001-01-01"
 
 
 def strip_time(text: Column) -> Column:
@@ -37,29 +39,18 @@ def strip_time(text: Column) -> Column:
     return F.regexp_extract(text, r"^\s*(\S*)", 1)
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def text_month_index(text: Column) -> Column:
-    """Month index of an ``M/d/yyyy`` date text, or null when it names no real day."""
-    parts = F.split(F.regexp_extract(text, _DATE_PART, 1), "/")
-    month = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    day = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    year = F.try_element_at(parts, F.lit(3)).try_cast("int")
-    valid = (
-        (F.size(parts) == 3)
-        & (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= _days_in_month(year, month))
-    )
-    return F.when(valid, year * 12 + month - 1)
+    """Month index of an ``M/d/yyyy`` date text, or null when it names no real day.
+
+    The date part is cut out with one regular expression (which also fixes
+    the digit counts) and parsed strictly, so impossible days such as 2/30
+    give null. The index is one chain of expressions with a single reference
+    to the parsed day: when Spark inlines it into a filter, which has no
+    common-subexpression elimination, the text is still parsed only once.
+    """
+    day = F.try_to_date(F.regexp_extract(text, _DATE_PART, 1), "M/d/yyyy")
+    whole_months = F.months_between(F.trunc(day, "MM"), F.lit(_EPOCH).cast("date"))
+    return whole_months.cast("int") + 12
 
 
 def typed_month_index(value: Column) -> Column:
