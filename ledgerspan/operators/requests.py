@@ -13,7 +13,7 @@ from ledgerspan.functions.dates import (
     period_label,
     quarter_label,
 )
-from ledgerspan.operators.calendar import report_calendar, request_validation
+from ledgerspan.operators.calendar import report_calendar, validation_columns
 from ledgerspan.operators.periods import distinct_periods, with_month_index
 
 DEFAULT_PREFIX = "REPORT"
@@ -49,7 +49,7 @@ def last_closed_periods(requests: DataFrame) -> DataFrame:
 
 def validated_requests(requests: DataFrame) -> DataFrame:
     """Requests with their ``path`` and normalised ``freq`` from ``request_validation``."""
-    return requests.drop("freq").join(request_validation(requests), "request_id")
+    return requests.withColumns(validation_columns())
 
 
 def fixed_entries(requests: DataFrame) -> DataFrame:
