@@ -79,21 +79,31 @@ def fixed_entries(requests: DataFrame) -> DataFrame:
     return closing.unionByName(ranges)
 
 
+def request_entry_names(requests: DataFrame) -> DataFrame:
+    """(request_id, period, report_name) of the reports fixed by the requests alone:
+    the closing period of ``last`` and ``upto`` requests and every range entry."""
+    v = validated_requests(requests).select("request_id", "path", "prefix", "submitted_ts")
+    fixed = fixed_entries(requests).select("request_id", PERIOD, F.col("freq").alias("unit"))
+    named = fixed.join(v, "request_id")
+    name = report_name(F.col("prefix"), F.col("path"), F.col("unit"), F.col(PERIOD), F.col("submitted_ts"))
+    return named.select("request_id", PERIOD, name.alias("report_name"))
+
+
 def request_report_names(requests: DataFrame, ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
     """Output folder name of every report each valid request produces.
 
     ``<prefix>_<mode>_<UNIT>-<period>_<submitted MM.dd.yyyy-HHmmss.SSS>``, with
-    mode ``Range`` for range entries and REPORT when the prefix is null.
+    mode ``Range`` for range entries and REPORT when the prefix is null. An
+    ``all`` request names one report per period present in the ledger.
     """
     v = validated_requests(requests).select("request_id", "path", "prefix", "submitted_ts", "freq")
-    fixed = fixed_entries(requests).select("request_id", PERIOD, F.col("freq").alias("unit"))
-    named_fixed = fixed.join(v.drop("freq"), "request_id")
     periods = distinct_periods(ledger, date_col).withColumnRenamed("freq", "unit")
     all_requests = v.where(F.col("path") == "all")
-    named_all = all_requests.join(periods, all_requests["freq"] == periods["unit"]).drop("freq")
-    named = named_fixed.unionByName(named_all)
+    named_all = all_requests.join(periods, all_requests["freq"] == periods["unit"])
     name = report_name(F.col("prefix"), F.col("path"), F.col("unit"), F.col(PERIOD), F.col("submitted_ts"))
-    return named.select("request_id", PERIOD, name.alias("report_name"))
+    return request_entry_names(requests).unionByName(
+        named_all.select("request_id", PERIOD, name.alias("report_name"))
+    )
 
 
 def empty_range_entries(requests: DataFrame, ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:

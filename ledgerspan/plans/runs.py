@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerspan.columns import PERIOD, TRX_DT
 from ledgerspan.operators.calendar import request_validation
-from ledgerspan.operators.requests import report_name, request_report_names
+from ledgerspan.operators.requests import report_name, request_entry_names
 from ledgerspan.plans.requested import requested_reports
 from ledgerspan.sinks.report_files import write_reports
 
@@ -42,7 +42,8 @@ def run_requests(
         "report_name",
         report_name(F.col("prefix"), F.col("path"), F.col("freq"), F.col(PERIOD), F.col("submitted_ts")),
     )
-    names = request_report_names(requests, ledger, date_col).select("report_name")
+    # Folders fixed by the requests alone; those of "all" requests come from the rows.
+    names = request_entry_names(requests).select("report_name")
     published = write_reports(named, out_dir, "report_name", names, on_published)
     invalid = [
         r["request_id"]

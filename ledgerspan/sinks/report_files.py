@@ -74,19 +74,30 @@ def write_reports(
     column, ``name_col``) lists reports that must exist even without rows; they
     get a header-only file. ``on_published`` is called after each folder is
     published, e.g. for progress tracking.
+
+    The report rows are first written once to a staging table, so the plan
+    that computes them (for example a scan of the whole ledger) runs once; the
+    header rows and the files are then built from that table.
     """
     spark = reports.sparkSession
     staging = f"{out_dir.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
-    lines = report_lines(reports, name_col, names)
-    (
-        lines.repartition("__name")
-        .sortWithinPartitions(*_file_order())
-        .select(F.col("__name").alias("report"), F.col("__line").alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("report")
-        .text(staging)
-    )
-    return publish(spark, staging, out_dir, on_published)
+    fs, staging_path = _fs(spark, staging)
+    try:
+        reports.select(name_col, *FILE_COLUMNS).write.parquet(f"{staging}/rows")
+        staged = spark.read.parquet(f"{staging}/rows")
+        lines = report_lines(staged, name_col, names)
+        (
+            lines.repartition("__name")
+            .sortWithinPartitions(*_file_order())
+            .select(F.col("__name").alias("report"), F.col("__line").alias("value"))
+            .write.mode("errorifexists")
+            .partitionBy("report")
+            .text(f"{staging}/files")
+        )
+        return publish(spark, f"{staging}/files", out_dir, on_published)
+    finally:
+        # The staging folder was made by this call, whatever happened since.
+        fs.delete(staging_path, True)
 
 
 def publish(
@@ -114,7 +125,6 @@ def publish(
         published.append(name)
         if on_published is not None:
             on_published(name)
-    fs.delete(staging_path, True)
     return published
 
 
