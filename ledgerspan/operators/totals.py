@@ -71,11 +71,45 @@ def report_order_columns() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in REPORT_ORDER]
 
 
-def with_positions(reports: DataFrame, period_col: str = PERIOD, name: str = "position") -> DataFrame:
-    """Number the rows of each report in file order, from 1.
+def ensure_checkpoint_dir(spark) -> str:
+    """The shared checkpoint folder, taken from ``spark.checkpoint.dir`` when the
+    context has none yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
 
-    The numbering needs every row of a report in order, which is the same unit
-    of work as writing that report's single file.
+def with_positions(reports: DataFrame, period_col: str = PERIOD, name: str = "position") -> DataFrame:
+    """Number the rows of each report in file order, from 1, without putting a
+    whole report in one task.
+
+    Rows are range-partitioned and sorted by (period, file order); each row is
+    tagged with its partition and its place in it, and that tagged table is
+    checkpointed so every later use sees the same partitioning. A small table
+    of row counts per (partition, period) gives each partition's offset within
+    each period; the position is that offset plus the row's place among the
+    period's rows in its partition.
     """
-    window = Window.partitionBy(period_col).orderBy(*report_order_columns())
-    return reports.withColumn(name, F.row_number().over(window))
+    ensure_checkpoint_dir(reports.sparkSession)
+    order = [F.col(period_col).asc_nulls_first(), *report_order_columns()]
+    tagged = (
+        reports.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"__pid": F.spark_partition_id(), "__rid": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy("__pid", period_col).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__rid").alias("__first")
+    )
+    earlier = Window.partitionBy(period_col).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    # One row per (partition, period) present: at most partitions + periods rows.
+    numbered = tagged.join(F.broadcast(offsets.drop("__n")), ["__pid", period_col])
+    position = (F.col("__offset") + F.col("__rid") - F.col("__first") + 1).cast("int")
+    return numbered.withColumn(name, position).drop("__pid", "__rid", "__first", "__offset")

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerspan.operators import calendar, reports, totals
@@ -278,3 +279,20 @@ def test_late_rows_and_load_cutoff(spark):
     assert late == [("2018M01", "CA", 1, 1, None, "8.00"), ("2018M01", "US", 1, 1, "3.00", "7.00")]
     as_loaded = rows(reports.report_as_loaded_at(ledger, dt.datetime(2018, 2, 6)))
     assert as_loaded == [("2018M01", "US", 1, 1, "7.00")]
+
+
+def test_positions_across_many_partitions(spark, data_dir):
+    ledger = spark.read.parquet(f"{data_dir}/sf0.01/bal_ledger.parquet")
+    report = reports.report_all(ledger, "month")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = totals.with_positions(report)
+        got = {(r["period"], r["TRX_ISO_CNTRY_CD"], r["DIST_ID"], r["BAL_TYPE_ID"]): r["position"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    w = Window.partitionBy("period").orderBy(*totals.report_order_columns())
+    want = report.withColumn("position", F.row_number().over(w))
+    want = {(r["period"], r["TRX_ISO_CNTRY_CD"], r["DIST_ID"], r["BAL_TYPE_ID"]): r["position"] for r in want.collect()}
+    assert got == want
