@@ -71,28 +71,32 @@ def load_ledger_table(
     lines: DataFrame,
     table_dir: str,
     quarantine_dir: str,
-    max_files_per_batch: int = 1000,
+    max_files_per_batch: int | None = None,
     on_batch: Callable[[int], None] | None = None,
 ) -> int:
     """Load every ready file not yet in the table; return the number of files loaded.
 
-    The table is partitioned by ``file_id``. Each batch of files is written
-    with dynamic partition overwrite, so a file's rows are committed all at
-    once, and loading a file again (after a stop between write and the next
-    run) replaces its partition instead of adding duplicates. Files already
-    present are skipped by an anti-join against the table's file ids. Bad
-    lines go to a quarantine table with the same partitioning.
+    The table is partitioned by ``file_id``. Files are written with dynamic
+    partition overwrite, so a file's rows are committed all at once, and
+    loading a file again (after a stop between write and the next run)
+    replaces its partition instead of adding duplicates. Files already present
+    are skipped by an anti-join against the table's file ids. Bad lines go to
+    a quarantine table with the same partitioning.
+
+    By default all pending files are loaded by one job, which reads the lines
+    table once. ``max_files_per_batch`` splits the work into several commits
+    (by a hash of the file id, so no file list passes through the driver),
+    trading extra reads of the lines table for progress that survives a stop.
     """
     spark = listing.sparkSession
     pending = ready_files(listing).select("file_id").join(loaded_file_ids(spark, table_dir), "file_id", "left_anti")
-    # Batches are ranges of a hash of the file id, so no list of files passes through the driver.
     n_pending = pending.count()
     if n_pending == 0:
         return 0
-    n_batches = max(1, -(-n_pending // max_files_per_batch))
+    n_batches = 1 if not max_files_per_batch else max(1, -(-n_pending // max_files_per_batch))
     bucket = F.pmod(F.xxhash64("file_id"), F.lit(n_batches))
     for b in range(n_batches):
-        batch = pending.where(bucket == b)
+        batch = pending.where(bucket == b) if n_batches > 1 else pending
         rows, bad = parse_ledger_lines(lines_of_files(lines, batch))
         (
             bad.write.mode("overwrite")
@@ -109,4 +113,3 @@ def load_ledger_table(
         if on_batch is not None:
             on_batch(b)
     return n_pending
-

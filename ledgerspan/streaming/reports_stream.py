@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspan.columns import GROUP_KEYS, MONTH, MONTH_INDEX, PERIOD, UNKNOWN
 from ledgerspan.functions.dates import period_label
 from ledgerspan.operators.totals import merge_aggregates, monthly_partials, report_rows
-from ledgerspan.sources.csv_lines import lines_of_files, parse_ledger_lines
+from ledgerspan.sources.csv_lines import parse_ledger_lines
 
 PARTIALS_SCHEMA = (
     "month_index int, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, "
@@ -60,13 +60,16 @@ def start_ready_files_stream(
 
     ``ready_events`` streams rows with a ``file_id`` for each file as its
     marker appears; ``lines`` is the lines table of the landing files. Each
-    batch parses only the lines of its newly ready files (a semi-join on
-    file_id) and quarantines malformed lines under the batch id.
+    batch reads and parses only the lines of its newly ready files and
+    quarantines malformed lines under the batch id. Bound the batch size with
+    the source's ``maxFilesPerTrigger``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_id").distinct()
-        rows, bad = parse_ledger_lines(lines_of_files(lines, files))
+        # A micro-batch holds at most maxFilesPerTrigger event files, so its
+        # file ids are few; as an IN filter they reach the lines table's scan.
+        ids = [r["file_id"] for r in batch.select("file_id").distinct().collect()]
+        rows, bad = parse_ledger_lines(lines.where(F.col("file_id").isin(ids)))
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         _write_partials(rows, state_dir, batch_id)
 
