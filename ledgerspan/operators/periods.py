@@ -34,16 +34,20 @@ def strip_time_of_day(ledger: DataFrame) -> DataFrame:
     return ledger.select(TRX_ID, TRX_DT, strip_time(F.col(TRX_DT)).alias("day_text"))
 
 
-def month_labels(ledger: DataFrame) -> DataFrame:
-    """TRX_ID, TRX_DT and the month label of every row, null when undated."""
-    idx = text_month_index(F.col(TRX_DT))
-    return ledger.select(TRX_ID, TRX_DT, month_label(idx).alias(MONTH))
+def month_labels(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """TRX_ID, the date column and the month label of every row, null when undated."""
+    idx = F.col("__month_index")
+    return with_month_index(ledger, date_col, "__month_index").select(
+        TRX_ID, date_col, month_label(idx).alias(MONTH)
+    )
 
 
-def quarter_labels(ledger: DataFrame) -> DataFrame:
-    """TRX_ID, TRX_DT and the quarter label of every row, null when undated."""
-    idx = text_month_index(F.col(TRX_DT))
-    return ledger.select(TRX_ID, TRX_DT, quarter_label(quarter_of_month(idx)).alias(QUARTER))
+def quarter_labels(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """TRX_ID, the date column and the quarter label of every row, null when undated."""
+    idx = F.col("__month_index")
+    return with_month_index(ledger, date_col, "__month_index").select(
+        TRX_ID, date_col, quarter_label(quarter_of_month(idx)).alias(QUARTER)
+    )
 
 
 def ledger_with_periods(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:

@@ -17,8 +17,14 @@ from ledgerspan.functions.dates import (
 )
 from ledgerspan.functions.money import total_text
 from ledgerspan.operators.calendar import request_validation
-from ledgerspan.operators.periods import distinct_periods, ledger_with_periods, undated_rows
-from ledgerspan.operators.reports import last_closed
+from ledgerspan.operators.periods import (
+    distinct_periods,
+    ledger_with_periods,
+    month_labels,
+    quarter_labels,
+    undated_rows,
+)
+from ledgerspan.operators.reports import last_closed, report_all
 from ledgerspan.operators.requests import last_closed_periods
 
 from helpers import ledger_from_csv
@@ -168,3 +174,14 @@ def test_request_validation(spark):
         9: ("range", None),
         10: ("range", None),
     }
+
+
+def test_typed_date_columns(spark):
+    ledger = spark.createDataFrame(
+        [(1, "US", 1, 1, Decimal("1.00"), dt.date(2018, 2, 28)), (2, "US", 1, 1, Decimal("2.00"), None)],
+        "TRX_ID bigint, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, BAL_AMT decimal(28,6), TRX_DT date",
+    )
+    assert {r["TRX_ID"]: r["month"] for r in month_labels(ledger).collect()} == {1: "2018M02", 2: None}
+    assert {r["TRX_ID"]: r["quarter"] for r in quarter_labels(ledger).collect()} == {1: "2018Q1", 2: None}
+    got = {r["period"]: r["TOTAL"] for r in report_all(ledger, "quarter").collect()}
+    assert got == {"2018Q1": "1.00", "UNKNOWN": "2.00"}
