@@ -5,11 +5,18 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspan.operators.reports import report_all, report_last, report_upto
-from ledgerspan.sources.csv_lines import ROW_COLUMNS, lines_of_files, parse_ledger_lines
+from ledgerspan.sources.csv_lines import (
+    ROW_COLUMNS,
+    classify_lines,
+    lines_of_files,
+    parse_ledger_lines,
+    split_classified,
+)
 from ledgerspan.sources.landing import ready_files
 
 TABLE_SCHEMA = (
@@ -97,19 +104,23 @@ def load_ledger_table(
     bucket = F.pmod(F.xxhash64("file_id"), F.lit(n_batches))
     for b in range(n_batches):
         batch = pending.where(bucket == b) if n_batches > 1 else pending
-        rows, bad = parse_ledger_lines(lines_of_files(lines, batch))
-        (
-            bad.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_id")
-            .parquet(quarantine_dir)
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_id")
-            .parquet(table_dir)
-        )
+        classified = classify_lines(lines_of_files(lines, batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows, bad = split_classified(classified)
+            (
+                bad.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_id")
+                .parquet(quarantine_dir)
+            )
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_id")
+                .parquet(table_dir)
+            )
+        finally:
+            classified.unpersist()
         if on_batch is not None:
             on_batch(b)
     return n_pending

@@ -93,14 +93,27 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return _classified(lines).where(F.col("__bad")).select("file_id", F.col("line_no").cast("int"), "line")
 
 
-def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse: (typed rows, quarantined lines)."""
-    classified = _classified(lines)
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty data lines with their fields, header positions and a ``__bad`` flag.
+
+    Persist the result when both outputs of ``split_classified`` are written,
+    so the lines are read and joined to their headers once.
+    """
+    return _classified(lines)
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantined lines) of classified lines."""
     rows = _typed(classified.where(~F.col("__bad")))
     bad = classified.where(F.col("__bad")).select("file_id", F.col("line_no").cast("int"), "line")
     return rows, bad
 
 
+def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of one parse: (typed rows, quarantined lines)."""
+    return split_classified(_classified(lines))
+
+
 def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the listed files only (a semi-join on file_id, before any parsing)."""
     return lines.join(files.select("file_id"), "file_id", "left_semi")

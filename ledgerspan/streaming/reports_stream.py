@@ -16,6 +16,7 @@ accumulate; the partials can be compacted by re-aggregating them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspan.columns import GROUP_KEYS, MONTH, MONTH_INDEX, PERIOD, UNKNOWN
 from ledgerspan.functions.dates import period_label
 from ledgerspan.operators.totals import merge_aggregates, monthly_partials, report_rows
-from ledgerspan.sources.csv_lines import parse_ledger_lines
+from ledgerspan.sources.csv_lines import classify_lines, split_classified
 
 PARTIALS_SCHEMA = (
     "month_index int, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, "
@@ -69,9 +70,13 @@ def start_ready_files_stream(
         # A micro-batch holds at most maxFilesPerTrigger event files, so its
         # file ids are few; as an IN filter they reach the lines table's scan.
         ids = [r["file_id"] for r in batch.select("file_id").distinct().collect()]
-        rows, bad = parse_ledger_lines(lines.where(F.col("file_id").isin(ids)))
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-        _write_partials(rows, state_dir, batch_id)
+        classified = classify_lines(lines.where(F.col("file_id").isin(ids))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows, bad = split_classified(classified)
+            bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            _write_partials(rows, state_dir, batch_id)
+        finally:
+            classified.unpersist()
 
     writer = ready_events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
