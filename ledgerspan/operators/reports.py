@@ -60,6 +60,8 @@ from ledgerspan.operators.totals import (
 CALENDAR_BROADCAST_ROWS = 1_000_000
 
 _PIDX = "__period_index"
+# Join key of undated partials in span reports: below every month index.
+_NO_MONTH = -(2**31)
 
 
 def _check_freq(freq: str) -> str:
@@ -182,13 +184,13 @@ def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str])
         *entry_cols,
         F.explode(F.sequence(F.coalesce(first, F.lit(sentinel)), last)).alias("__month"),
     )
-    # Undated partials get key -1, which no entry covers (month indexes of real
-    # years are positive). A null key would let the optimizer push a not-null
-    # filter below the partial aggregate, and the branches of a run that share
-    # these partials could then no longer reuse one ledger scan.
+    # Undated partials get a key no entry covers (entries start at year 0 or
+    # later, so the sentinel is at least -1). A null key would let the optimizer
+    # push a not-null filter below the partial aggregate, and the branches of a
+    # run that share these partials could then no longer reuse one ledger scan.
     idx = F.col(MONTH_INDEX)
     keyed = partials.withColumn(
-        "__month", F.when(idx.isNotNull(), F.greatest(idx, F.lit(sentinel))).otherwise(F.lit(-1))
+        "__month", F.when(idx.isNotNull(), F.greatest(idx, F.lit(sentinel))).otherwise(F.lit(_NO_MONTH))
     )
     joined = keyed.join(_broadcast_if_small(months, rows), "__month")
     return joined.groupBy(*entry_cols, *GROUP_KEYS).agg(*merge_aggregates())
