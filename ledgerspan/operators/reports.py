@@ -248,8 +248,11 @@ def report_as_loaded_at(ledger: DataFrame, load_cutoff: _dt.datetime, date_col:
     """All-months reports over the rows loaded on or before ``load_cutoff``.
 
     The cutoff is a plain predicate on LOAD_TS, which Parquet scans push down.
+    It is built from text as a timestamp without time zone, like LOAD_TS, so
+    the session time zone cannot shift it.
     """
-    return report_all(ledger.where(F.col(LOAD_TS) <= F.lit(load_cutoff)), MONTH, date_col)
+    cutoff = F.lit(load_cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    return report_all(ledger.where(F.col(LOAD_TS) <= cutoff), MONTH, date_col)
 
 
 def late_row_restatement(ledger: DataFrame, grace_days: int = 5, date_col: str = TRX_DT) -> DataFrame:

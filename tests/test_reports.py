@@ -296,3 +296,17 @@ def test_positions_across_many_partitions(spark, data_dir):
     want = report.withColumn("position", F.row_number().over(w))
     want = {(r["period"], r["TRX_ISO_CNTRY_CD"], r["DIST_ID"], r["BAL_TYPE_ID"]): r["position"] for r in want.collect()}
     assert got == want
+
+
+def test_load_cutoff_ignores_session_time_zone(spark):
+    ledger = spark.createDataFrame(
+        [("US", 1, 1, Decimal(1), "1/10/2018", dt.datetime(2018, 2, 6, 0, 0, 0))],
+        "TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, BAL_AMT decimal(28,6), TRX_DT string, LOAD_TS timestamp_ntz",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        on = reports.report_as_loaded_at(ledger, dt.datetime(2018, 2, 6)).count()
+        before = reports.report_as_loaded_at(ledger, dt.datetime(2018, 2, 5, 23, 59, 59)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (on, before) == (1, 0)
