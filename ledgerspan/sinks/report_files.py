@@ -4,10 +4,11 @@ All reports of a run are written by one Spark job: rows are rendered to CSV
 text with built-in expressions, each report gets a header row, rows are
 hash-partitioned by report name (so one task writes each report's single
 file) and sorted within the partition into file order. The job writes into a
-private staging folder; each report folder is then published by renaming its
-one data file into ``<out>/<report name>/``, replacing a folder of the same
-name. A reader never sees a half-written report, and rerunning a run after a
-stop replaces that run's folders and leaves other folders alone.
+private staging folder; each report is then published by renaming its one
+data file into ``<out>/<report name>/``, atomically replacing the data file of
+an earlier run of the same report. A reader never sees a half-written report,
+and rerunning a run after a stop replaces that run's reports and leaves other
+folders, and any other files, alone.
 
 Header-only files for reports without rows come out of the same job: the
 header rows are generated from the list of expected report names.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import urllib.parse
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,31 +103,54 @@ def write_reports(
         fs.delete(staging_path, True)
 
 
+PUBLISH_THREADS = 16
+
+
 def publish(
     spark: SparkSession, staging: str, out_dir: str, on_published: Callable[[str], None] | None = None
 ) -> list[str]:
-    """Move each staged report's single data file into its final folder."""
+    """Move each staged report into its final folder.
+
+    A new report's staged folder is renamed into place in one step. When the
+    folder exists (a rerun), its data file is replaced by an atomic rename,
+    so a reader sees either the old report or the new one, and nothing else
+    in the folder is touched. Renames are metadata operations; a few run at
+    a time on the driver.
+    """
     fs, staging_path = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
-    published = []
-    for status in fs.listStatus(staging_path):
-        folder = status.getPath().getName()
-        if not status.isDirectory() or not folder.startswith("report="):
-            continue
-        name = urllib.parse.unquote(folder[len("report="):])
-        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(Path(out_dir).toUri(), conf)
+    fs.mkdirs(Path(out_dir))
+    staged = [
+        (status.getPath(), urllib.parse.unquote(status.getPath().getName()[len("report="):]))
+        for status in fs.listStatus(staging_path)
+        if status.isDirectory() and status.getPath().getName().startswith("report=")
+    ]
+
+    def move(item):
+        source, name = item
+        parts = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"report {name!r} was staged as {len(parts)} files")
+        data_file = Path(source, DATA_FILE)
+        fs.rename(parts[0], data_file)
         target = Path(f"{out_dir.rstrip('/')}/{name}")
-        if fs.exists(target):
-            fs.delete(target, True)
+        if not fs.exists(target) and fs.rename(source, target):
+            return name
         fs.mkdirs(target)
-        if not fs.rename(parts[0], Path(target, DATA_FILE)):
-            raise RuntimeError(f"could not publish report {name!r}")
-        published.append(name)
-        if on_published is not None:
-            on_published(name)
+        context.rename(data_file, Path(target, DATA_FILE), overwrite)
+        return name
+
+    published = []
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        for name in pool.map(move, staged):
+            published.append(name)
+            if on_published is not None:
+                on_published(name)
     return published
 
 

@@ -61,16 +61,18 @@ def test_one_ordered_file_per_report(spark, scratch):
     assert got == list(enumerate(EXPECTED_LINES, start=1))
 
 
-def test_overwrite_replaces_only_same_name(spark, scratch):
+def test_overwrite_replaces_the_same_report_only(spark, scratch):
     os.makedirs(f"{scratch}/OTHER")
     with open(f"{scratch}/OTHER/keep.csv", "w") as fh:
         fh.write("x\n")
     os.makedirs(f"{scratch}/R1")
-    with open(f"{scratch}/R1/stale.csv", "w") as fh:
-        fh.write("stale\n")
+    with open(f"{scratch}/R1/part-00000.csv", "w") as fh:
+        fh.write("an earlier run of the same report\n")
     write_reports(_report(spark), scratch, "report_name")
     assert os.listdir(f"{scratch}/OTHER") == ["keep.csv"]
     assert [f for f in os.listdir(f"{scratch}/R1") if not f.startswith(".")] == ["part-00000.csv"]
+    with open(f"{scratch}/R1/part-00000.csv", newline="") as fh:
+        assert fh.read().split("\n")[:-1] == EXPECTED_LINES
 
 
 def test_rerun_after_stop_matches_single_run(spark, scratch, data_dir):
