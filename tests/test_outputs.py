@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from ledgerspan.operators import reports
 from ledgerspan.plans.runs import run_requests
 from ledgerspan.sinks.report_files import read_report_file, read_report_folders, write_reports
-from ledgerspan.streaming.reports_stream import all_months_from_state, start_ledger_stream
+from ledgerspan.streaming.reports_stream import (
+    all_months_from_state,
+    start_ledger_stream,
+    start_ready_files_stream,
+)
 
 from helpers import LEDGER_SCHEMA, rows
 
@@ -126,3 +130,30 @@ def test_ledger_stream_counts_late_rows_once(spark, scratch):
     final = rows(all_months_from_state(spark, state))
     static = rows(reports.report_all(spark.read.parquet(inbox), "month"))
     assert final == static == [("2018M01", "US", 1, 1, "5.00"), ("2018M02", "US", 1, 1, "2.00"), ("UNKNOWN", "US", 1, 1, None)]
+
+
+def test_ready_files_stream_reads_each_file_once(spark, scratch):
+    # Made-up extract lines for the test; line 3 of file 2 is deliberately malformed.
+    lines = spark.createDataFrame(
+        [
+            (1, 1, "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT"),
+            (1, 2, "US,1,1,1.00,1/5/2018"),
+            (2, 1, "DIST_ID,TRX_ISO_CNTRY_CD,BAL_TYPE_ID,TRX_DT,BAL_AMT"),
+            (2, 2, "1,US,1,1/20/2018,2.00"),
+            (2, 3, "1,US,1"),
+            (3, 1, "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT"),
+            (3, 2, "US,1,1,4.00,2/1/2018"),
+        ],
+        "file_id bigint, line_no int, line string",
+    )
+    schema = "file_id bigint, path string, marker_ts timestamp_ntz"
+    inbox, state, bad, ckpt = (f"{scratch}/{n}" for n in ("inbox", "state", "bad", "ckpt"))
+    events = [[(1, "/a.csv", dt.datetime(2018, 2, 1))], [(2, "/b.csv", dt.datetime(2018, 2, 2)), (3, "/c.csv", dt.datetime(2018, 3, 1))]]
+    for batch in events:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(inbox)
+        time.sleep(0.05)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        start_ready_files_stream(stream, lines, state, bad, ckpt).awaitTermination()
+    got = rows(all_months_from_state(spark, state))
+    assert got == [("2018M01", "US", 1, 1, "3.00"), ("2018M02", "US", 1, 1, "4.00")]
+    assert [tuple(r) for r in spark.read.parquet(bad).select("file_id", "line_no", "line").collect()] == [(2, 3, "1,US,1")]
