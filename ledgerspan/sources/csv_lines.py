@@ -57,6 +57,8 @@ def spread_narrow_input(lines: DataFrame) -> DataFrame:
     line_no) lets every core parse. A large input already has many more
     splits than cores and is left as it is.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() * 2 > cores:
         return lines
