@@ -17,6 +17,7 @@ from ledgerspan.sources.csv_lines import (
     parse_ledger_lines,
     split_classified,
 )
+from ledgerspan.sources.files import read_ready_ledger
 from ledgerspan.sources.landing import ready_files
 
 TABLE_SCHEMA = (
@@ -39,6 +40,23 @@ def ready_file_report(
 ) -> DataFrame:
     """The report of a mode and frequency over the rows of ready extracts."""
     rows, _ = ready_ledger(listing, lines)
+    return _report_of(rows, mode, freq, as_of)
+
+
+def landing_dir_report(
+    spark: SparkSession, root: str, mode: str, freq: str, as_of: _dt.date | None = None
+) -> DataFrame:
+    """The report of a mode and frequency straight from a landing folder.
+
+    Lists the folder (all depths), keeps the ``.csv`` extracts that have a
+    ``.done`` marker, reads and parses them in one Spark job and builds the
+    report; malformed lines are left out (see ``read_ready_ledger`` for them).
+    """
+    rows, _ = read_ready_ledger(spark, root)
+    return _report_of(rows, mode, freq, as_of)
+
+
+def _report_of(rows: DataFrame, mode: str, freq: str, as_of: _dt.date | None) -> DataFrame:
     mode = (mode or "").strip().lower()
     if mode == "all":
         return report_all(rows, freq)
