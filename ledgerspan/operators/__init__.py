@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators: periods, filters, totals, calendars and reports."""

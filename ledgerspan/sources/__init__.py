@@ -1 +1 @@
-"""sources"""
+"""Sources: landing listings, ready markers, CSV extract lines and files."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs that keep reports current as data arrives."""
