@@ -9,6 +9,7 @@ because folder names are fixed by each request's prefix and submission time.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -50,3 +51,34 @@ def run_requests(
         for r in request_validation(requests).where(F.col("path") == "invalid").select("request_id").collect()
     ]
     return RunResult(published=published, invalid_requests=sorted(invalid))
+
+
+def run_report(
+    ledger: DataFrame,
+    out_dir: str,
+    mode: str | None = None,
+    freq: str | None = None,
+    range_expr: str | None = None,
+    as_of: _dt.date | None = None,
+    prefix: str | None = None,
+    run_ts: _dt.datetime | None = None,
+) -> RunResult:
+    """One report run: a mode and frequency, or a range expression, written to ``out_dir``.
+
+    ``as_of`` (default today) fixes the last closed period and ``run_ts``
+    (default now) names the folders; pass both to make a run repeatable. A
+    range expression takes precedence over mode and frequency. Raises
+    ValueError when neither a range nor a valid mode and frequency is given.
+    """
+    as_of = as_of or _dt.date.today()
+    run_ts = run_ts or _dt.datetime.now()
+    spark = ledger.sparkSession
+    request = spark.createDataFrame(
+        [(0, run_ts, mode, freq, range_expr, as_of, prefix)],
+        "request_id bigint, submitted_ts timestamp_ntz, mode string, freq string, "
+        "range_expr string, as_of date, prefix string",
+    )
+    result = run_requests(ledger, request, out_dir)
+    if result.invalid_requests:
+        raise ValueError(f"mode must be last, upto or all and freq month or quarter, not {mode!r}/{freq!r}")
+    return result

@@ -6,10 +6,11 @@ import os
 import time
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspan.operators import reports
-from ledgerspan.plans.runs import run_requests
+from ledgerspan.plans.runs import run_report, run_requests
 from ledgerspan.sinks.report_files import read_report_file, read_report_folders, write_reports
 from ledgerspan.streaming.reports_stream import (
     all_months_from_state,
@@ -157,3 +158,24 @@ def test_ready_files_stream_reads_each_file_once(spark, scratch):
     got = rows(all_months_from_state(spark, state))
     assert got == [("2018M01", "US", 1, 1, "3.00"), ("2018M02", "US", 1, 1, "4.00")]
     assert [tuple(r) for r in spark.read.parquet(bad).select("file_id", "line_no", "line").collect()] == [(2, 3, "1,US,1")]
+
+
+def test_run_report_single_mode_and_range(spark, scratch):
+    ledger = spark.createDataFrame(
+        [("US", 1, 1, Decimal("1.25"), "3/5/2018"), ("US", 1, 1, Decimal("2.00"), "4/5/2018")], LEDGER_SCHEMA
+    )
+    run_ts = dt.datetime(2018, 5, 15, 9, 30, 5, 120000)
+    result = run_report(ledger, scratch, mode="LAST", freq="Month", as_of=dt.date(2018, 5, 15), prefix="BAL", run_ts=run_ts)
+    assert result.published == ["BAL_last_MONTH-2018M04_05.15.2018-093005.120"]
+    with open(f"{scratch}/{result.published[0]}/part-00000.csv") as fh:
+        assert fh.read() == "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\nUS,1,1,2.00\n"
+    ranged = run_report(ledger, scratch, range_expr="2018M03-2018M04, 2018Q3", run_ts=run_ts)
+    assert sorted(ranged.published) == [
+        "REPORT_Range_MONTH-2018M03_05.15.2018-093005.120",
+        "REPORT_Range_MONTH-2018M04_05.15.2018-093005.120",
+        "REPORT_Range_QUARTER-2018Q3_05.15.2018-093005.120",
+    ]
+    with open(f"{scratch}/REPORT_Range_QUARTER-2018Q3_05.15.2018-093005.120/part-00000.csv") as fh:
+        assert fh.read() == "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\n"
+    with pytest.raises(ValueError):
+        run_report(ledger, scratch, mode="weekly", freq="month", run_ts=run_ts)
