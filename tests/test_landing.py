@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspan.plans.landing import load_ledger_table, read_ledger_table, ready_ledger
 from ledgerspan.sources import csv_lines
-from ledgerspan.sources.files import read_lines, read_ready_ledger
+from ledgerspan.sources.files import read_ledger_csv, read_lines, read_ready_ledger
 from ledgerspan.sources.landing import list_files, not_ready_files, ready_files
 
 WANTED = ["TRX_ISO_CNTRY_CD", "DIST_ID", "BAL_TYPE_ID", "BAL_AMT", "TRX_DT"]
@@ -258,3 +258,13 @@ def test_incremental_table_load(spark, scratch, data_dir):
     got = read_ledger_table(spark, table_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert again <= listing.count()
+
+
+def test_read_csv_folder(spark, scratch):
+    folder = f"{scratch}/extracts"
+    # Made-up extracts for the test: one with reordered columns, one with a bad line.
+    _write(f"{folder}/one.csv", "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT\nUS,1,1,1.50,1/5/2018\n")
+    _write(f"{folder}/two.csv", "BAL_AMT,TRX_DT,DIST_ID,BAL_TYPE_ID,TRX_ISO_CNTRY_CD\n2.50,2/5/2018,2,1,CA\noops\n")
+    rows = read_ledger_csv(spark, [folder])
+    got = sorted((r["TRX_ISO_CNTRY_CD"], r["DIST_ID"], str(r["BAL_AMT"]), r["TRX_DT"]) for r in rows.collect())
+    assert got == [("CA", 2, "2.500000", "2/5/2018"), ("US", 1, "1.500000", "1/5/2018")]
