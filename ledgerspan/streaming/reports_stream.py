@@ -16,6 +16,8 @@ accumulate; the partials can be compacted by re-aggregating them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +85,81 @@ def start_ready_files_stream(
     return writer.start()
 
 
-def all_months_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def latest_snapshot(spark: SparkSession, snapshot_root: str) -> tuple[str, int] | None:
+    """(path, last batch id) of the newest complete snapshot, or None."""
+    fs, root = _fs(spark, snapshot_root)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("upto_batch=")):
+            continue
+        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        batch = int(name[len("upto_batch="):].split("-")[0])
+        if best is None or batch > best[1]:
+            best = (status.getPath().toString(), batch)
+    return best
+
+
+def _partials_since(spark: SparkSession, state_dir: str, snapshot_root: str | None) -> DataFrame:
+    """Monthly partials of every batch: the newest snapshot plus the batches after it."""
+    batches = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir)
+    snapshot = latest_snapshot(spark, snapshot_root) if snapshot_root else None
+    if snapshot is None:
+        return batches.drop("batch_id")
+    path, upto = snapshot
+    folded = spark.read.schema(PARTIALS_SCHEMA).parquet(path).drop("batch_id")
+    # batch_id is the partition column of the state folder, so older batches are pruned unread.
+    return folded.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
+
+
+def compact_state(spark: SparkSession, state_dir: str, snapshot_root: str) -> str | None:
+    """Fold the partials written so far into one snapshot; return its path.
+
+    The snapshot is the re-aggregation of the newest snapshot and the batches
+    after it, written once to ``<snapshot_root>/upto_batch=<last batch id>``.
+    Readers use only complete snapshots and skip the batches they cover, so
+    reading the report stays proportional to the report's size. Nothing is
+    deleted; older batches and snapshots remain until removed by their owner.
+    """
+    fs, state = _fs(spark, state_dir)
+    if not fs.exists(state):
+        return None
+    last = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    snapshot = latest_snapshot(spark, snapshot_root)
+    if snapshot is not None and snapshot[1] >= last:
+        return snapshot[0]
+    batches = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir)
+    if snapshot is not None:
+        folded_before = spark.read.schema(PARTIALS_SCHEMA).parquet(snapshot[0]).drop("batch_id")
+        source = folded_before.unionByName(
+            batches.where((F.col("batch_id") > snapshot[1]) & (F.col("batch_id") <= last)).drop("batch_id")
+        )
+    else:
+        source = batches.where(F.col("batch_id") <= last).drop("batch_id")
+    # A unique name per attempt: an interrupted compaction leaves an incomplete
+    # folder (no _SUCCESS) that readers ignore, and nothing is overwritten.
+    target = f"{snapshot_root.rstrip('/')}/upto_batch={last}-{uuid.uuid4().hex}"
+    folded = source.groupBy(MONTH_INDEX, *GROUP_KEYS).agg(*merge_aggregates()).withColumn(
+        "batch_id", F.lit(last).cast("bigint")
+    )
+    folded.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def all_months_from_state(spark: SparkSession, state_dir: str, snapshot_root: str | None = None) -> DataFrame:
     """All-months report (period, keys, TOTAL) from the partials written so far."""
-    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir)
+    partials = _partials_since(spark, state_dir, snapshot_root)
     totals = partials.groupBy(MONTH_INDEX, *GROUP_KEYS).agg(*merge_aggregates())
     totals = totals.withColumn(PERIOD, F.coalesce(period_label(MONTH, F.col(MONTH_INDEX)), F.lit(UNKNOWN)))
     return report_rows(totals, PERIOD)
