@@ -56,9 +56,6 @@ from ledgerspan.operators.totals import (
     report_rows,
 )
 
-# Above this many (entry, month) rows the calendar is not broadcast.
-CALENDAR_BROADCAST_ROWS = 1_000_000
-
 _PIDX = "__period_index"
 # Join key of undated partials in span reports: below every month index.
 _NO_MONTH = -(2**31)
@@ -152,10 +149,6 @@ def report_all_months_and_quarters(ledger: DataFrame, date_col: str = TRX_DT) ->
     return report_rows(months.unionByName(quarters), "freq", PERIOD)
 
 
-def _broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= CALENDAR_BROADCAST_ROWS else df
-
-
 def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str]) -> DataFrame:
     """Totals per report entry from monthly partials.
 
@@ -164,25 +157,20 @@ def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str])
     Entries may overlap: a month counts in every entry that covers it.
 
     Each entry is expanded to the months it covers and joined to the partials
-    on the month index (an equi-join, broadcast when the calendar is small).
-    Months before the earliest bounded start are folded into one sentinel
-    month that only the open-ended entries cover, so an open-ended entry
-    expands to a bounded number of months whatever the data's history.
+    on the month index, an equi-join; adaptive execution broadcasts the
+    calendar when its measured size is small and otherwise shuffles both
+    sides on the month (splitting a skewed month). Months before the earliest
+    start of any entry are folded into one sentinel month that only the
+    open-ended entries cover, so an open-ended entry expands to a bounded
+    number of months whatever the data's history. The earliest start is a
+    scalar subquery over the calendar, so building the plan runs no job.
     """
     first, last = F.col("first_month"), F.col("last_month")
-    stats = entries.agg(
-        F.min(F.coalesce(first, last)).alias("floor"),
-        F.sum(F.when(first.isNotNull(), last - first + 1)).alias("bounded"),
-        F.sum(F.when(first.isNull(), last)).alias("open_last"),
-        F.count(F.when(first.isNull(), 1)).alias("open_count"),
-    ).first()
-    floor = stats["floor"] if stats["floor"] is not None else 0
-    sentinel = floor - 1
-    rows = (stats["bounded"] or 0) + (stats["open_last"] or 0) - stats["open_count"] * (sentinel - 1)
-
+    floor = entries.agg(F.min(F.coalesce(first, last))).scalar()
+    sentinel = F.coalesce(floor, F.lit(0)) - 1
     months = entries.select(
         *entry_cols,
-        F.explode(F.sequence(F.coalesce(first, F.lit(sentinel)), last)).alias("__month"),
+        F.explode(F.sequence(F.coalesce(first, sentinel), last)).alias("__month"),
     )
     # Undated partials get a key no entry covers (entries start at year 0 or
     # later, so the sentinel is at least -1). A null key would let the optimizer
@@ -190,9 +178,9 @@ def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str])
     # run that share these partials could then no longer reuse one ledger scan.
     idx = F.col(MONTH_INDEX)
     keyed = partials.withColumn(
-        "__month", F.when(idx.isNotNull(), F.greatest(idx, F.lit(sentinel))).otherwise(F.lit(_NO_MONTH))
+        "__month", F.when(idx.isNotNull(), F.greatest(idx, sentinel)).otherwise(F.lit(_NO_MONTH))
     )
-    joined = keyed.join(_broadcast_if_small(months, rows), "__month")
+    joined = keyed.join(months, "__month")
     return joined.groupBy(*entry_cols, *GROUP_KEYS).agg(*merge_aggregates())
 
 

@@ -8,8 +8,8 @@ from ledgerspan.plans.requested import requested_reports
 
 
 def _final_plan(df):
-    """The executed physical plan after adaptive re-planning (run the query first)."""
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    """The final physical plan after adaptive re-planning (run the query first)."""
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
 def test_requested_reports_plan(spark, data_dir):
