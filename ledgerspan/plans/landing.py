@@ -91,6 +91,14 @@ def read_ledger_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_dir).select(*ROW_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The quarantined lines (file_id, line_no, line) written by ``load_ledger_table``."""
+    fs, path = _fs(spark, quarantine_dir)
+    if not fs.exists(path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_dir).select("file_id", "line_no", "line")
+
+
 def load_ledger_table(
     listing: DataFrame,
     lines: DataFrame,

@@ -7,7 +7,7 @@ from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
-from ledgerspan.plans.landing import load_ledger_table, read_ledger_table, ready_ledger
+from ledgerspan.plans.landing import load_ledger_table, read_ledger_table, read_quarantine, ready_ledger
 from ledgerspan.sources import csv_lines
 from ledgerspan.sources.files import read_ledger_csv, read_lines, read_ready_ledger
 from ledgerspan.sources.landing import list_files, not_ready_files, ready_files
@@ -254,9 +254,11 @@ def test_incremental_table_load(spark, scratch, data_dir):
     load_ledger_table(early, lines, table_dir, bad_dir, max_files_per_batch=2)
     load_ledger_table(listing, lines, table_dir, bad_dir, max_files_per_batch=2)
     again = load_ledger_table(listing, lines, table_dir, bad_dir, max_files_per_batch=2)
-    want, _ = ready_ledger(listing, lines)
+    want, want_bad = ready_ledger(listing, lines)
     got = read_ledger_table(spark, table_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    bad = read_quarantine(spark, bad_dir)
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, want_bad.collect()))
     assert again <= listing.count()
 
 
