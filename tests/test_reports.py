@@ -13,6 +13,8 @@ from ledgerspan.plans.requested import requested_reports
 
 from helpers import ledger_from_csv, rows
 
+GROUP = ("TRX_ISO_CNTRY_CD", "DIST_ID", "BAL_TYPE_ID")
+
 LEDGER = """
 TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT,NOTE
 US,10,1,1000.50,11/30/2017 11:59:59 PM,last second of a month
@@ -310,3 +312,19 @@ def test_load_cutoff_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (on, before) == (1, 0)
+
+
+def test_span_totals_edge_cases(spark, ledger):
+    partials = totals.monthly_partials(ledger)
+    schema = "period string, first_month int, last_month int"
+    # Only an open-ended entry: everything dated through 2018M01, undated rows never count.
+    open_only = spark.createDataFrame([("upto", None, 2018 * 12)], schema)
+    got = reports.span_totals(partials, open_only, ["period"]).select("period", *GROUP, "amount_sum")
+    want = reports.report_upto(ledger, "month", dt.date(2018, 2, 1))
+    assert rows(totals.report_rows(got, "period").drop("period")) == rows(want.drop("period"))
+    # No entries at all: no rows, no error.
+    empty = spark.createDataFrame([], schema)
+    assert reports.span_totals(partials, empty, ["period"]).count() == 0
+    # Positions of an empty report.
+    no_rows = reports.report_all(ledger.where("false"), "month")
+    assert totals.with_positions(no_rows).count() == 0
