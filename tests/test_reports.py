@@ -328,3 +328,8 @@ def test_span_totals_edge_cases(spark, ledger):
     # Positions of an empty report.
     no_rows = reports.report_all(ledger.where("false"), "month")
     assert totals.with_positions(no_rows).count() == 0
+
+
+def test_invalid_or_empty_range_gives_no_rows(ledger):
+    for expr in ["junk", "", "   ", "2018M13, 2018m01", "2018M03-2018M01"]:
+        assert reports.report_range(ledger, expr).count() == 0, expr
