@@ -14,6 +14,7 @@ from ledgerspan.llm import (
     decontamination,
     line_dedup,
     main_text,
+    near_duplicates,
     passage_dedup,
     quality_classifier,
     quality_rules,
@@ -76,3 +77,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that occur more than once, wherever they begin."""
     return passage_dedup.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shingles and component of near-duplicates of each document."""
+    found = near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
