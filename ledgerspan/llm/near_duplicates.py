@@ -7,8 +7,10 @@ component, the documents reachable over links.
 How links are found, without comparing all pairs:
 
 * Documents with equal sets are one node from the start.
-* A set can only have a partner if enough of its shingles occur elsewhere.
-  Counting that takes one shuffle of the shingles and leaves few sets.
+* A set can only have a partner if enough of its shingles occur elsewhere. In
+  any fixed order of all shingles, linked sets share several of their leading
+  ones, so counting those in the leading half of each set, by hash, is enough.
+  That takes one shuffle and leaves few sets.
 * The shingles of those are ordered by how rare they are. A linked pair shares
   a shingle in the leading part of both sets, the prefix. Prefixes adapt: a set
   whose prefix would bring many candidates gets a longer one, and candidates
@@ -64,9 +66,14 @@ def _set_hash(shingles: np.ndarray) -> np.int64:
     return np.sum(wordhash.mix(shingles + np.uint64(1)), dtype=np.uint64).astype(np.int64)
 
 
-def _needed(size: Column, percent: int) -> Column:
+def _needed(size, percent: int):
     """Shingles of a set that any partner must share."""
-    return F.ceil(size * percent / 100)
+    return -(-size * percent // 100)
+
+
+def _leading_matches(size):
+    """Leading shingles that two sets of at least this size must share to be linked."""
+    return np.maximum(1, size // 4)
 
 
 def document_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -84,7 +91,10 @@ def document_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def sets_with_company(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Nodes of which enough shingles occur in other sets for a partner to exist.
+    """Nodes of which enough leading shingles lead other sets too for a partner to exist.
+
+    The leading part is long enough for linked sets to share as many of its
+    shingles as ``_leading_matches`` gives for the smaller set.
 
     Each slice of documents sends at most two rows for a shingle, whatever the
     number of its documents that have it; the others are counted on the spot.
@@ -97,22 +107,25 @@ def sets_with_company(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
                 if not sets:
                     continue
                 nodes, sizes = np.array(list(sets), np.int64), np.array([len(own) for own in sets.values()])
-                shingles, owner = np.concatenate(list(sets.values())), np.repeat(np.arange(len(nodes)), sizes)
+                needed = _needed(sizes, percent)
+                leading = sizes - needed + _leading_matches(sizes)
+                shingles = np.concatenate([own[:n] for own, n in zip(sets.values(), leading)])
+                owner = np.repeat(np.arange(len(nodes)), np.minimum(leading, sizes))
                 order = np.argsort(shingles, kind="stable")
                 shingles, owner = shingles[order], owner[order]
                 edge = np.append(True, shingles[1:] != shingles[:-1])
                 sent = edge | np.append(edge[1:], True)
                 shared = np.bincount(owner[~sent], minlength=len(nodes))
-                yield pd.DataFrame({"shingle": shingles[sent].view(np.int64), "node": nodes[owner[sent]], "size": None, "shared": None})
-                yield pd.DataFrame({"shingle": nodes, "node": nodes, "size": sizes, "shared": shared})
+                yield pd.DataFrame({"shingle": shingles[sent].view(np.int64), "node": nodes[owner[sent]], "least": None, "shared": None})
+                yield pd.DataFrame({"shingle": nodes, "node": nodes, "least": _leading_matches(needed), "shared": shared})
 
-    rows = docs.select("text").mapInPandas(spread, "shingle long, node long, size int, shared int")
+    rows = docs.select("text").mapInPandas(spread, "shingle long, node long, least int, shared int")
     same = Window.partitionBy("shingle")
     elsewhere = (F.min("node").over(same) != F.max("node").over(same)).cast("int")
-    counted = rows.withColumn("shared", F.coalesce("shared", elsewhere)).where("shared > 0 or size is not null")
+    counted = rows.withColumn("shared", F.coalesce("shared", elsewhere)).where("shared > 0 or least is not null")
     return (
-        counted.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("size").alias("size"))
-        .where(F.col("shared") >= _needed(F.col("size"), percent))
+        counted.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("least").alias("least"))
+        .where("shared >= least")
         .select("node")
     )
 
@@ -142,7 +155,7 @@ def _ordered_sets(docs: DataFrame, rows: DataFrame, shingle: int, percent: int)
         for batch in batches:
             out = []
             for node, shingles, n, shared in zip(batch["node"], batch["shingles"], batch["n"], batch["shared"]):
-                needed = -(-len(shingles) * percent // 100)
+                needed = _needed(len(shingles), percent)
                 base = len(shared) - needed + 1
                 if base < 1:
                     continue
@@ -229,7 +242,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     documents = written(document_sets(docs, shingle), "document-sets")
     company = written(sets_with_company(docs, shingle, percent), "company")
     rows = documents.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")).join(company, "node", "left_semi")
-    roots = components(set_links(_ordered_sets(docs, rows.select("row"), shingle, percent), percent))
+    rows = written(rows.select("row"), "rows-with-company")
+    roots = components(set_links(_ordered_sets(docs, rows, shingle, percent), percent))
     least = documents.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     rooted = written(least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "roots")
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
