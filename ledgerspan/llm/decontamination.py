@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.text import text_key, written
+from ledgerspan.llm.text import small_side, text_key, written
 
 WINDOW = 10
 WINDOWS_PER_PASS = 500_000
@@ -162,6 +162,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> D
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    hits = written(contaminated_texts(docs, benchmark, **settings).select("doc_id", "text_key"), "contaminated").alias("h")
+    hits = written(contaminated_texts(docs, benchmark, **settings).select("doc_id", "text_key"), "contaminated")
+    hits = small_side(hits).alias("h")
     same = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (text_key(F.col("d.text")) == F.col("h.text_key"))
     return docs.alias("d").join(hits, same, "left_anti")

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ledgerspan.llm import wordhash
 from ledgerspan.llm.components import components
-from ledgerspan.llm.text import written
+from ledgerspan.llm.text import small_side, written
 
 SHINGLE = 5
 PERCENT = 75
@@ -144,7 +144,7 @@ def _ordered_sets(docs: DataFrame, rows: DataFrame, shingle: int, percent: int)
             sets = [own for _, own in _text_sets(batch["text"], shingle)]
             yield pd.DataFrame({"node": [_set_hash(own) for own in sets], "shingles": [own.view(np.int64) for own in sets]})
 
-    texts = docs.select("text", _row().alias("row")).join(rows, "row", "left_semi").select("text")
+    texts = docs.select("text", _row().alias("row")).join(small_side(rows), "row", "left_semi").select("text")
     sets = written(texts.mapInPandas(read, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     places = sets.select("node", F.explode("shingles").alias("shingle"))
     counts = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspan.llm import wordhash
-from ledgerspan.llm.text import written
+from ledgerspan.llm.text import small_side, written
 
 MIN_WORDS = 50
 
@@ -89,8 +89,8 @@ def _suffixes(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
                         out.append((key, before, after, row["doc_id"], row["row"], place))
                 yield pd.DataFrame(out, columns=["head", "before", "after", "doc_id", "row", "place"])
 
-    lists = places.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("place", "head"))).alias("places"))
-    texts = docs.select("doc_id", "text", _row_key().alias("row")).join(lists, "row")
+    lists = written(places.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("place", "head"))).alias("places")), "shared-places")
+    texts = docs.select("doc_id", "text", _row_key().alias("row")).join(small_side(lists.select("row")), "row", "left_semi").join(lists, "row")
     pandas_rows = texts.withColumn("places", F.transform("places", lambda p: F.array(p["place"].cast("long"), p["head"])))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"head long, before binary, after binary, doc_id {kind}, row long, place long"

@@ -32,6 +32,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of two numbers at most that are sent to every task instead of shuffling the other side.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(keys: DataFrame) -> DataFrame:
+    """A written table of row keys, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    Joined with documents, a small side then leaves the texts where they are;
+    a larger one is joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int):
     """At most ``size`` labelled documents, in hash order of their ids, as pandas columns ``text`` and ``label``."""
     chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label).distinct()
