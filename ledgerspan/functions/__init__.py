@@ -1,51 +1 @@
 """Column expressions: dates and periods, money text, CSV text."""
-
-from ledgerspan.functions.csvtext import (
-    csv_field,
-    csv_line,
-    has_unclosed_quote,
-    parse_amount,
-    parse_long,
-    split_fields,
-    strip_cr,
-    unquote,
-)
-from ledgerspan.functions.dates import (
-    label_month_span,
-    last_closed_month,
-    last_closed_quarter,
-    month_label,
-    month_span,
-    parse_label,
-    period_label,
-    quarter_label,
-    quarter_of_month,
-    strip_time,
-    text_month_index,
-    typed_month_index,
-)
-from ledgerspan.functions.money import total_text
-
-__all__ = [
-    "csv_field",
-    "csv_line",
-    "has_unclosed_quote",
-    "label_month_span",
-    "last_closed_month",
-    "last_closed_quarter",
-    "month_label",
-    "month_span",
-    "parse_amount",
-    "parse_label",
-    "parse_long",
-    "period_label",
-    "quarter_label",
-    "quarter_of_month",
-    "split_fields",
-    "strip_cr",
-    "strip_time",
-    "text_month_index",
-    "total_text",
-    "typed_month_index",
-    "unquote",
-]

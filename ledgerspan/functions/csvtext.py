@@ -12,18 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma is a separator when an even number of quotes follows it on the line.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a line, split on commas outside double quotes, quotes kept."""
-    return F.split(line, _SEPARATOR, -1)
+    """Fields of a line, split on commas outside double quotes, quotes kept.
+
+    Cut at the quotes, every second piece of a line lies inside quotes. Commas
+    in the other pieces become line breaks, which no line contains, and the
+    line is split there.
+    """
+    pieces = F.transform(
+        F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece)
+    )
+    return F.when(F.contains(line, F.lit('"')), F.split(F.array_join(pieces, '"'), "\n", -1)).otherwise(F.split(line, ",", -1))
 
 
 def quote_count(line: Column) -> Column:

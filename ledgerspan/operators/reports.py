@@ -189,8 +189,10 @@ def report_range(ledger: DataFrame, expr: str, date_col: str = TRX_DT) -> DataFr
     spark = ledger.sparkSession
     request = spark.createDataFrame([(0, expr)], "request_id bigint, range_expr string")
     entries = report_calendar(request).select(PERIOD, "first_month", "last_month")
-    totals = span_totals(monthly_partials(ledger, date_col), entries, [PERIOD])
-    return report_rows(totals, PERIOD)
+    # A filter on a grouping key, so it reaches the ledger rows before they are summed.
+    bounds = [entries.agg(pick).scalar() for pick in (F.min("first_month"), F.max("last_month"))]
+    partials = monthly_partials(ledger, date_col).where(F.col(MONTH_INDEX).between(*bounds))
+    return report_rows(span_totals(partials, entries, [PERIOD]), PERIOD)
 
 
 def upto_backfill(ledger: DataFrame, first: str, last: str, date_col: str = TRX_DT) -> DataFrame:

@@ -17,7 +17,14 @@ from ledgerspan.operators.calendar import report_calendar, validation_columns
 from ledgerspan.operators.periods import distinct_periods, with_month_index
 
 DEFAULT_PREFIX = "REPORT"
-RUN_TIME_FORMAT = "MM.dd.yyyy-HHmmss.SSS"
+
+
+def run_time_text(time):
+    """``MM.dd.yyyy-HHmmss.SSS`` from the timestamp's own fields, whatever the session's time zone."""
+    text = time.cast("string")
+    year, month, day = (F.substring(text, at, n) for at, n in ((1, 4), (6, 2), (9, 2)))
+    clock = F.concat(*[F.substring(text, at, 2) for at in (12, 15, 18)])
+    return F.concat(month, F.lit("."), day, F.lit("."), year, F.lit("-"), clock, F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
 
 
 def report_name(prefix, path, unit, period, submitted_ts):
@@ -32,7 +39,7 @@ def report_name(prefix, path, unit, period, submitted_ts):
         F.lit("-"),
         period,
         F.lit("_"),
-        F.date_format(submitted_ts, RUN_TIME_FORMAT),
+        run_time_text(submitted_ts),
     )
 
 

@@ -48,26 +48,8 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def spread_narrow_input(lines: DataFrame) -> DataFrame:
-    """Hash-spread lines over the cores when they arrive in too few partitions.
-
-    Splitting CSV lines is the costliest per-row step. A lines table with
-    few row groups, or text read from unsplittable (compressed) files, gives
-    fewer input partitions than cores; then one shuffle keyed by (file_id,
-    line_no) lets every core parse. A large input already has many more
-    splits than cores and is left as it is.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 2 > cores:
-        return lines
-    return lines.repartition(cores, "file_id", "line_no")
-
-
 def _classified(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with their fields and a ``bad`` flag."""
-    lines = spread_narrow_input(lines)
     clean = strip_cr(F.col("line"))
     data = (
         lines.where(F.col("line_no") > 1)

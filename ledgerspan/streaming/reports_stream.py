@@ -69,10 +69,7 @@ def start_ready_files_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds at most maxFilesPerTrigger event files, so its
-        # file ids are few; as an IN filter they reach the lines table's scan.
-        ids = [r["file_id"] for r in batch.select("file_id").distinct().collect()]
-        classified = classify_lines(lines.where(F.col("file_id").isin(ids))).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_lines(lines.join(batch.select("file_id").distinct(), "file_id", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows, bad = split_classified(classified)
             bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
@@ -109,9 +106,28 @@ def latest_snapshot(spark: SparkSession, snapshot_root: str) -> tuple[str, int]
     return best
 
 
+def last_complete_batch(spark: SparkSession, state_dir: str) -> int | None:
+    """The newest batch up to which every batch is fully written, or None.
+
+    A batch that is being written, or written again, has no ``_SUCCESS`` file
+    yet; it and later batches have to wait.
+    """
+    fs, root = _fs(spark, state_dir)
+    if not fs.exists(root):
+        return None
+    folders = {s.getPath().getName(): s.getPath() for s in fs.listStatus(root) if s.isDirectory()}
+    last = None
+    for batch, path in sorted((int(n.removeprefix("batch_id=")), p) for n, p in folders.items() if n.startswith("batch_id=")):
+        if not fs.exists(path.suffix("/_SUCCESS")):
+            break
+        last = batch
+    return last
+
+
 def _partials_since(spark: SparkSession, state_dir: str, snapshot_root: str | None) -> DataFrame:
     """Monthly partials of every batch: the newest snapshot plus the batches after it."""
-    batches = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir)
+    last = last_complete_batch(spark, state_dir)
+    batches = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir).where(F.col("batch_id") <= F.lit(last))
     snapshot = latest_snapshot(spark, snapshot_root) if snapshot_root else None
     if snapshot is None:
         return batches.drop("batch_id")
@@ -122,7 +138,7 @@ def _partials_since(spark: SparkSession, state_dir: str, snapshot_root: str | No
 
 
 def compact_state(spark: SparkSession, state_dir: str, snapshot_root: str) -> str | None:
-    """Fold the partials written so far into one snapshot; return its path.
+    """Fold the partials of all complete batches into one snapshot; return its path.
 
     The snapshot is the re-aggregation of the newest snapshot and the batches
     after it, written once to ``<snapshot_root>/upto_batch=<last batch id>``.
@@ -130,10 +146,7 @@ def compact_state(spark: SparkSession, state_dir: str, snapshot_root: str) -> st
     reading the report stays proportional to the report's size. Nothing is
     deleted; older batches and snapshots remain until removed by their owner.
     """
-    fs, state = _fs(spark, state_dir)
-    if not fs.exists(state):
-        return None
-    last = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir).agg(F.max("batch_id")).first()[0]
+    last = last_complete_batch(spark, state_dir)
     if last is None:
         return None
     snapshot = latest_snapshot(spark, snapshot_root)
