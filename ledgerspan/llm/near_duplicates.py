@@ -238,7 +238,10 @@ def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Per document: ``doc_id``, ``row``, ``n_shingles``, and ``component_id``, the least id in its component."""
+    """Per document: ``doc_id``, ``row``, ``n_shingles``, and ``component_id``, the least id in its component.
+
+    Ids may repeat, so ``root`` tells components apart; it is null for documents without words.
+    """
     documents = written(document_sets(docs, shingle), "document-sets")
     company = written(sets_with_company(docs, shingle, percent), "company")
     rows = documents.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")).join(company, "node", "left_semi")
@@ -246,16 +249,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     roots = components(set_links(_ordered_sets(docs, rows, shingle, percent), percent))
     least = documents.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     rooted = written(least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "roots")
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "root", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return documents.join(named, "node", "left").select("doc_id", "row", "n_shingles", component.alias("component_id"))
+    return documents.join(named, "node", "left").select("doc_id", "row", "n_shingles", component.alias("component_id"), "root")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents, with all their columns, without near-duplicates: of each component the one with the least id stays."""
     judged = near_duplicates(docs, shingle, percent)
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    first = judged.where("n_shingles > 0").groupBy(group.alias("component_id")).agg(F.min(F.struct("doc_id", "row")).alias("kept"))
+    first = judged.where("n_shingles > 0").groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("kept"))
     empty = judged.where("n_shingles = 0").select("row")
     kept = written(first.select("kept.row").unionByName(empty).distinct(), "kept-rows")
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("document")

@@ -1,7 +1,8 @@
 """Toxicity as an ordered severity, by cumulative-link regression on words.
 
-A document's features are the different words it has and the different word
-beginnings, hashed. One weight vector is shared by all thresholds between
+A document's features are the different words it has and the different
+beginnings of words, hashed; those that occur with toxic labels about as often
+as chance has it are left out. One weight vector is shared by all thresholds between
 neighbouring grades: P(grade > k) = sigmoid(score - threshold k), with the
 thresholds kept in order. The expected severity is the sum of these
 probabilities.
@@ -32,9 +33,11 @@ SAMPLE = 8_000
 TOXIC_FROM = 0.5
 
 _BITS = 20
-_BEGINNING = 5
+_BEGINNINGS = (4, 5, 6, 7, 8)
 _RARE = 5
-_STEPS, _RATE, _DECAY = 300, 0.05, 1e-4
+#: Standard deviations from chance at which a feature counts.
+_TELLING = 5
+_STEPS, _RATE, _DECAY = 500, 0.05, 1e-4
 
 
 def features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -43,8 +46,8 @@ def features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
         letters = words.kind == wordhash.LETTER
         text = words.text[letters].astype(np.uint64)
         shift = np.uint64(64 - _BITS)
-        both = [words.hash[letters] >> shift, wordhash.mix(words.prefixes(_BEGINNING)[letters]) >> shift]
-        pairs = np.unique(np.concatenate([(text << np.uint64(_BITS)) | f for f in both]))
+        found = [words.hash[letters]] + [wordhash.mix(words.prefixes(n)[letters] + np.uint64(n)) for n in _BEGINNINGS]
+        pairs = np.unique(np.concatenate([(text << np.uint64(_BITS)) | (f >> shift) for f in found]))
         yield (pairs >> np.uint64(_BITS)).astype(np.int64) + words.first, (pairs & np.uint64(2**_BITS - 1)).astype(np.int64)
 
 
@@ -73,15 +76,17 @@ def fit(texts: Sequence[str | None], toxic: np.ndarray) -> SeverityModel:
         return none
     parts = list(features(texts))
     text, feature = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    total = np.maximum(np.bincount(text, minlength=len(texts)), 1)
     seen = np.bincount(feature, minlength=2**_BITS)
-    kept = seen[feature] >= _RARE
+    expected = seen * toxic.mean()
+    telling = np.abs(np.bincount(feature, toxic[text], minlength=2**_BITS) - expected) > _TELLING * np.sqrt(expected)
+    kept = (telling & (seen >= _RARE))[feature]
     text, feature = text[kept], feature[kept]
     if not len(feature):
         return none
     known, column = np.unique(feature, return_inverse=True)
 
     share = np.bincount(column, toxic[text]) / seen[known]
-    total = np.maximum(np.bincount(text, minlength=len(texts)), 1)
     dense = np.bincount(text, share[column] > 0.8, minlength=len(texts)) / total
     grade = np.where(toxic > 0, 1 + (dense > np.median(dense[toxic > 0])), 0)
 
