@@ -30,7 +30,8 @@ from ledgerspan.llm import wordhash
 from ledgerspan.llm.text import labelled_sample
 
 SAMPLE = 8_000
-TOXIC_FROM = 0.5
+#: Expected severity from which a document counts as toxic; one mild word in a long text gives little more.
+TOXIC_FROM = 0.15
 
 _BITS = 20
 _BEGINNINGS = (4, 5, 6, 7, 8)
