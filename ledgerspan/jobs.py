@@ -14,21 +14,25 @@ range expression ``2017Q1, 2017M01-2018M03, 2018M04..2018M06``.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspan.columns import MONTH, QUARTER
+from ledgerspan.columns import GROUP_KEYS, MONTH, PERIOD, QUARTER, TOTAL
 from ledgerspan.functions.money import total_text
 from ledgerspan.operators import calendar, filters, periods, reports, requests, totals
 from ledgerspan.plans import landing
-from ledgerspan.plans.requested import requested_reports as _requested_reports
-from ledgerspan.sinks.report_files import read_report_file, write_reports
+from ledgerspan.plans.runs import run_requests, write_mode_reports
+from ledgerspan.sinks.report_files import read_report_file, read_report_folders, write_reports
 from ledgerspan.sources import csv_lines
 from ledgerspan.sources import landing as landing_src
 
+_log = logging.getLogger(__name__)
+
 DEFAULT_AS_OF = _dt.date(2019, 4, 15)
+DEFAULT_RUN_TS = _dt.datetime(2019, 4, 15, 6, 0)
 DEFAULT_RANGE = "2017Q1, 2017M01-2018M03, 2018M04..2018M06"
 DEFAULT_LOAD_CUTOFF = _dt.datetime(2018, 12, 31, 23, 59, 59)
 
@@ -74,7 +78,7 @@ def not_ready_files(spark, tables_dir):
 
 
 def ledger_csv_rows(spark, tables_dir):
-    return csv_lines.ledger_csv_rows(_lines(spark, tables_dir))
+    return csv_lines.write_parsed(_lines(spark, tables_dir), work_dir(spark, "csv_rows"))
 
 
 def csv_quarantine_lines(spark, tables_dir):
@@ -82,16 +86,19 @@ def csv_quarantine_lines(spark, tables_dir):
 
 
 def ready_ledger_rows(spark, tables_dir):
-    rows, _ = landing.ready_ledger(_listing(spark, tables_dir), _lines(spark, tables_dir))
-    return rows
+    ready = csv_lines.lines_of_files(_lines(spark, tables_dir), landing_src.ready_files(_listing(spark, tables_dir)))
+    return csv_lines.write_parsed(ready, work_dir(spark, "ready_rows"))
 
 
 def csv_header_check(spark, tables_dir):
     return csv_lines.header_check(_listing(spark, tables_dir), _lines(spark, tables_dir))
 
 
-def ready_file_reports(spark, tables_dir, mode: str = "all", freq: str = MONTH, as_of=DEFAULT_AS_OF):
-    return landing.ready_file_report(_listing(spark, tables_dir), _lines(spark, tables_dir), mode, freq, as_of)
+def ready_file_reports(
+    spark, tables_dir, mode: str = "all", freq: str = MONTH, as_of=DEFAULT_AS_OF, out_dir=None, run_ts=DEFAULT_RUN_TS
+):
+    rows = landing.report_of(ready_ledger_rows(spark, tables_dir), mode, freq, as_of)
+    return _written_reports(spark, rows, freq, mode, out_dir, run_ts).drop("freq")
 
 
 # -- periods and filters ---------------------------------------------------------
@@ -164,48 +171,104 @@ def request_report_names(spark, tables_dir):
     return requests.request_report_names(_requests(spark, tables_dir), _ledger(spark, tables_dir))
 
 
-def empty_range_entries(spark, tables_dir):
-    return requests.empty_range_entries(_requests(spark, tables_dir), _ledger(spark, tables_dir))
+def empty_range_entries(spark, tables_dir, out_dir=None):
+    """Range entries without ledger rows; each gets a header-only report file."""
+    work = work_dir(spark, "empty_range_entries")
+    asked = _requests(spark, tables_dir)
+    requests.empty_range_entries(asked, _ledger(spark, tables_dir)).write.parquet(f"{work}/entries")
+    empty = spark.read.parquet(f"{work}/entries")
+    names = requests.request_entry_names(asked).join(empty, ["request_id", PERIOD], "left_semi").select("report_name")
+    no_rows = spark.createDataFrame([], "report_name string, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, TOTAL string")
+    write_reports(no_rows, out_dir or f"{work}/reports", names=names)
+    return empty
 
 
 # -- reports ---------------------------------------------------------------------
 
 
-def last_closed_month_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return reports.report_last(_ledger(spark, tables_dir), MONTH, as_of)
+def _written_reports(spark, rows, freq, mode, out_dir, run_ts, entries=None):
+    """Write the reports under ``out_dir`` and return their rows, which are computed once."""
+    work = work_dir(spark, f"{mode}_reports")
+    rows = rows if freq is None else rows.withColumn("freq", F.lit(freq))
+    return write_mode_reports(rows, out_dir or f"{work}/reports", f"{work}/rows", mode, run_ts, entries=entries)
+
+
+def _closed_report(spark, tables_dir, mode, freq, as_of, out_dir, run_ts):
+    rows = landing.report_of(_ledger(spark, tables_dir), mode, freq, as_of)
+    entry = spark.createDataFrame([(freq, reports.last_closed(freq, as_of)[0])], "freq string, period string")
+    return _written_reports(spark, rows, freq, mode, out_dir, run_ts, entry).drop("freq")
+
+
+def last_closed_month_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    return _closed_report(spark, tables_dir, "last", MONTH, as_of, out_dir, run_ts)
+
+
+def last_closed_quarter_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    return _closed_report(spark, tables_dir, "last", QUARTER, as_of, out_dir, run_ts)
+
+
+def upto_month_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    return _closed_report(spark, tables_dir, "upto", MONTH, as_of, out_dir, run_ts)
+
+
+def upto_quarter_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    return _closed_report(spark, tables_dir, "upto", QUARTER, as_of, out_dir, run_ts)
+
 
+def all_months_report(spark, tables_dir, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    rows = reports.report_all(_ledger(spark, tables_dir), MONTH)
+    return _written_reports(spark, rows, MONTH, "all", out_dir, run_ts).drop("freq")
 
-def last_closed_quarter_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return reports.report_last(_ledger(spark, tables_dir), QUARTER, as_of)
 
+def all_quarters_report(spark, tables_dir, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    rows = reports.report_all(_ledger(spark, tables_dir), QUARTER)
+    return _written_reports(spark, rows, QUARTER, "all", out_dir, run_ts).drop("freq")
 
-def upto_month_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return reports.report_upto(_ledger(spark, tables_dir), MONTH, as_of)
 
+def all_months_and_quarters_report(spark, tables_dir, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    rows = reports.report_all_months_and_quarters(_ledger(spark, tables_dir))
+    return _written_reports(spark, rows, None, "all", out_dir, run_ts).select(rows.columns)
 
-def upto_quarter_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return reports.report_upto(_ledger(spark, tables_dir), QUARTER, as_of)
 
+def range_report(spark, tables_dir, expr: str = DEFAULT_RANGE, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    entries = reports.range_entries(spark, expr)
+    rows = reports.report_entries(_ledger(spark, tables_dir), entries)
+    return _written_reports(spark, rows, None, "range", out_dir, run_ts, entries).drop("freq")
 
-def all_months_report(spark, tables_dir):
-    return reports.report_all(_ledger(spark, tables_dir), MONTH)
 
+def requested_reports(spark, tables_dir, out_dir=None):
+    """Write every report of every valid request and return the rows; invalid requests are logged."""
+    work = work_dir(spark, "requested_reports")
+    result = run_requests(
+        _ledger(spark, tables_dir), _requests(spark, tables_dir), out_dir or f"{work}/reports", rows_dir=f"{work}/rows"
+    )
+    if result.invalid_requests:
+        _log.warning("invalid report requests: %s", result.invalid_requests)
+    return spark.read.parquet(f"{work}/rows").select("request_id", "path", PERIOD, *GROUP_KEYS, TOTAL)
 
-def all_quarters_report(spark, tables_dir):
-    return reports.report_all(_ledger(spark, tables_dir), QUARTER)
 
+def report_folder_listing(spark, tables_dir, out_dir=None):
+    """Every report folder that a run over all requests leaves, with its file's row count and header.
 
-def all_months_and_quarters_report(spark, tables_dir):
-    return reports.report_all_months_and_quarters(_ledger(spark, tables_dir))
+    Folders that are missing or that nobody asked for are logged.
+    """
+    out_dir = out_dir or work_dir(spark, "report_folders")
+    ledger, asked = _ledger(spark, tables_dir), _requests(spark, tables_dir)
+    run_requests(ledger, asked, out_dir)
+    found = read_report_folders(spark, out_dir)
+    expected = requests.request_report_names(asked, ledger).select("report_name").distinct()
+    both = expected.withColumn("asked", F.lit(True)).join(found.select("report_name", F.lit(True).alias("found")), "report_name", "full")
+    for row in both.where("asked is null or found is null").toLocalIterator():
+        _log.warning("report folder %s is %s", row["report_name"], "missing" if row["asked"] else "not asked for")
+    return found
 
 
-def range_report(spark, tables_dir, expr: str = DEFAULT_RANGE):
-    return reports.report_range(_ledger(spark, tables_dir), expr)
+def balance_rollforward(spark, tables_dir):
+    return reports.balance_rollforward(_ledger(spark, tables_dir))
 
 
-def requested_reports(spark, tables_dir):
-    out = _requested_reports(_ledger(spark, tables_dir), _requests(spark, tables_dir))
-    return out.drop("freq")
+def double_loaded_postings(spark, tables_dir):
+    return reports.double_loaded_postings(_ledger(spark, tables_dir))
 
 
 def balance_totals(spark, tables_dir):

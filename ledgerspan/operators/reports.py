@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspan.columns import (
@@ -33,6 +33,7 @@ from ledgerspan.columns import (
     QUARTER,
     TOTAL,
     TRX_DT,
+    TRX_ID,
     UNKNOWN,
 )
 from ledgerspan.functions.dates import (
@@ -184,15 +185,23 @@ def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str])
     return joined.groupBy(*entry_cols, *GROUP_KEYS).agg(*merge_aggregates())
 
 
-def report_range(ledger: DataFrame, expr: str, date_col: str = TRX_DT) -> DataFrame:
-    """Reports for each entry of a range expression (see ``report_calendar``)."""
-    spark = ledger.sparkSession
+def range_entries(spark: SparkSession, expr: str) -> DataFrame:
+    """The reports that a range expression asks for (see ``report_calendar``)."""
     request = spark.createDataFrame([(0, expr)], "request_id bigint, range_expr string")
-    entries = report_calendar(request).select(PERIOD, "first_month", "last_month")
+    return report_calendar(request).select("freq", PERIOD, "first_month", "last_month")
+
+
+def report_entries(ledger: DataFrame, entries: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """One report for each of the entries, with its ``freq``."""
     # A filter on a grouping key, so it reaches the ledger rows before they are summed.
     bounds = [entries.agg(pick).scalar() for pick in (F.min("first_month"), F.max("last_month"))]
     partials = monthly_partials(ledger, date_col).where(F.col(MONTH_INDEX).between(*bounds))
-    return report_rows(span_totals(partials, entries, [PERIOD]), PERIOD)
+    return report_rows(span_totals(partials, entries, ["freq", PERIOD]), "freq", PERIOD)
+
+
+def report_range(ledger: DataFrame, expr: str, date_col: str = TRX_DT) -> DataFrame:
+    """Reports for each entry of a range expression."""
+    return report_entries(ledger, range_entries(ledger.sparkSession, expr), date_col).drop("freq")
 
 
 def upto_backfill(ledger: DataFrame, first: str, last: str, date_col: str = TRX_DT) -> DataFrame:
@@ -314,33 +323,23 @@ def period_control_totals(ledger: DataFrame, date_col: str = TRX_DT) -> DataFram
 def quarter_month_reconciliation(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
     """Quarter totals beside the sum of their monthly totals, per group.
 
-    The quarter sums are aggregated from the ledger rows directly and the
-    monthly sums separately; the two are then brought together by a union and
-    one aggregate, which keeps null keys as ordinary group values.
+    One aggregate holds the quarter's sum and those of its three months, so the
+    ledger is read and shuffled once.
     """
-    dated = with_month_index(ledger, date_col).where(F.col(MONTH_INDEX).isNotNull())
-    quarter = F.col(_PIDX)
-    direct = (
-        dated.withColumn(_PIDX, quarter_of_month(F.col(MONTH_INDEX)))
+    idx = F.col(MONTH_INDEX)
+    months = [F.sum(F.when(idx % 3 == i, F.col(AMOUNT))).cast(SUM_TYPE).alias(f"month_{i}") for i in range(3)]
+    sums = (
+        with_month_index(ledger, date_col)
+        .where(idx.isNotNull())
+        .withColumn(_PIDX, quarter_of_month(idx))
         .groupBy(_PIDX, *GROUP_KEYS)
-        .agg(F.sum(AMOUNT).cast(SUM_TYPE).alias("quarter_sum"))
-        .withColumn("month_sum", F.lit(None).cast(SUM_TYPE))
-        .withColumn("from_months", F.lit(False))
+        .agg(F.sum(AMOUNT).cast(SUM_TYPE).alias("quarter_sum"), *months)
     )
-    monthly = (
-        dated.groupBy(MONTH_INDEX, *GROUP_KEYS)
-        .agg(F.sum(AMOUNT).cast(SUM_TYPE).alias("month_sum"))
-        .withColumn(_PIDX, quarter_of_month(F.col(MONTH_INDEX)))
-        .drop(MONTH_INDEX)
-        .withColumn("quarter_sum", F.lit(None).cast(SUM_TYPE))
-        .withColumn("from_months", F.lit(True))
-    )
-    both = direct.unionByName(monthly).groupBy(_PIDX, *GROUP_KEYS).agg(
-        F.sum("quarter_sum").cast(SUM_TYPE).alias("quarter_sum"),
-        F.sum("month_sum").cast(SUM_TYPE).alias("months_sum"),
-    )
-    return both.select(
-        quarter_label(quarter).alias(PERIOD),
+    parts = F.array_compact(F.array(*[f"month_{i}" for i in range(3)]))
+    total = F.aggregate(parts, F.lit(0).cast(SUM_TYPE), lambda a, b: (a + b).cast(SUM_TYPE))
+    out = sums.withColumn("months_sum", F.when(F.size(parts) > 0, total))
+    return out.select(
+        quarter_label(F.col(_PIDX)).alias(PERIOD),
         *GROUP_KEYS,
         "quarter_sum",
         "months_sum",
@@ -348,6 +347,50 @@ def quarter_month_reconciliation(ledger: DataFrame, date_col: str = TRX_DT) -> D
     )
 
 
+def balance_rollforward(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """Opening balance, movement and closing balance of each month in which a group has rows.
+
+    The running sum goes over a group's monthly sums, never over its ledger rows.
+    """
+    monthly = (
+        with_month_index(ledger, date_col)
+        .where(F.col(MONTH_INDEX).isNotNull())
+        .groupBy(MONTH_INDEX, *GROUP_KEYS)
+        .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).cast(SUM_TYPE).alias("movement"))
+    )
+    so_far = Window.partitionBy(*GROUP_KEYS).orderBy(MONTH_INDEX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = monthly.withColumn("closing", F.sum("movement").over(so_far).cast(SUM_TYPE))
+    opening = (F.col("closing") - F.col("movement")).cast(SUM_TYPE).alias("opening")
+    return closing.select(month_label(F.col(MONTH_INDEX)).alias(PERIOD), *GROUP_KEYS, opening, "movement", "closing")
+
+
+def double_loaded_postings(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """Monthly report rows that count a posting more than once, as reported and as corrected.
+
+    Rows equal in everything but their load time are loads of one posting.
+    """
+    postings = ledger.groupBy(TRX_ID, *GROUP_KEYS, AMOUNT, date_col).agg(
+        F.count(F.lit(1)).alias("loads"), F.sum(AMOUNT).cast(SUM_TYPE).alias("loaded_sum")
+    )
+    totals = (
+        with_month_index(postings, date_col)
+        .groupBy(MONTH_INDEX, *GROUP_KEYS)
+        .agg(
+            F.sum(F.col("loads") - 1).alias("extra_rows"),
+            F.sum("loaded_sum").cast(SUM_TYPE).alias("reported"),
+            F.sum(AMOUNT).cast(SUM_TYPE).alias("corrected"),
+        )
+        .where(F.col("extra_rows") > 0)
+    )
+    return totals.select(
+        F.coalesce(month_label(F.col(MONTH_INDEX)), F.lit(UNKNOWN)).alias(PERIOD),
+        *GROUP_KEYS,
+        "extra_rows",
+        total_text(F.col("reported")).alias("reported_total"),
+        total_text(F.col("corrected")).alias("corrected_total"),
+    )
+
+
 def report_size_estimate(ledger: DataFrame, rsd: float = 0.01, date_col: str = TRX_DT) -> DataFrame:
     """Estimated number of rows of each monthly report (distinct groups per month).
 

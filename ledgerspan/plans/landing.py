@@ -40,7 +40,7 @@ def ready_file_report(
 ) -> DataFrame:
     """The report of a mode and frequency over the rows of ready extracts."""
     rows, _ = ready_ledger(listing, lines)
-    return _report_of(rows, mode, freq, as_of)
+    return report_of(rows, mode, freq, as_of)
 
 
 def landing_dir_report(
@@ -53,10 +53,11 @@ def landing_dir_report(
     report; malformed lines are left out (see ``read_ready_ledger`` for them).
     """
     rows, _ = read_ready_ledger(spark, root)
-    return _report_of(rows, mode, freq, as_of)
+    return report_of(rows, mode, freq, as_of)
 
 
-def _report_of(rows: DataFrame, mode: str, freq: str, as_of: _dt.date | None) -> DataFrame:
+def report_of(rows: DataFrame, mode: str, freq: str, as_of: _dt.date | None) -> DataFrame:
+    """The report of a mode (last, upto or all) and frequency over ledger rows."""
     mode = (mode or "").strip().lower()
     if mode == "all":
         return report_all(rows, freq)
@@ -76,11 +77,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def loaded_file_ids(spark: SparkSession, table_dir: str) -> DataFrame:
-    """file_id of every file already committed to the ledger table."""
-    fs, path = _fs(spark, table_dir)
+    """file_id of every file already loaded into the ledger table, files without rows included."""
+    fs, path = _fs(spark, _register(table_dir))
     if not fs.exists(path):
         return spark.createDataFrame([], "file_id bigint")
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_dir).select("file_id").distinct()
+    return spark.read.schema("file_id bigint").parquet(_register(table_dir)).distinct()
+
+
+def _register(table_dir: str) -> str:
+    """The folder beside the table that lists its loaded files."""
+    return f"{table_dir.rstrip('/')}-loaded-files"
 
 
 def read_ledger_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -112,9 +118,11 @@ def load_ledger_table(
     The table is partitioned by ``file_id``. Files are written with dynamic
     partition overwrite, so a file's rows are committed all at once, and
     loading a file again (after a stop between write and the next run)
-    replaces its partition instead of adding duplicates. Files already present
-    are skipped by an anti-join against the table's file ids. Bad lines go to
-    a quarantine table with the same partitioning.
+    replaces its partition instead of adding duplicates. Loaded files, also
+    those without a single good row, are listed in a register beside the table
+    and skipped by later runs. Bad lines go to a quarantine table with the same
+    partitioning. Rows are gathered by file before they are written, so a small
+    file becomes one Parquet file; adaptive execution splits a large one.
 
     By default all pending files are loaded by one job, which reads the lines
     table once. ``max_files_per_batch`` splits the work into several commits
@@ -134,17 +142,18 @@ def load_ledger_table(
         try:
             rows, bad = split_classified(classified)
             (
-                bad.write.mode("overwrite")
+                bad.hint("rebalance", "file_id").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file_id")
                 .parquet(quarantine_dir)
             )
             (
-                rows.write.mode("overwrite")
+                rows.hint("rebalance", "file_id").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file_id")
                 .parquet(table_dir)
             )
+            batch.select("file_id").write.mode("append").parquet(_register(table_dir))
         finally:
             classified.unpersist()
         if on_batch is not None:

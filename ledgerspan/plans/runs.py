@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspan.columns import PERIOD, TRX_DT
+from ledgerspan.columns import GROUP_KEYS, PERIOD, TOTAL, TRX_DT
 from ledgerspan.operators.calendar import request_validation
 from ledgerspan.operators.requests import report_name, request_entry_names
 from ledgerspan.plans.requested import requested_reports
@@ -35,8 +35,13 @@ def run_requests(
     out_dir: str,
     on_published: Callable[[str], None] | None = None,
     date_col: str = TRX_DT,
+    rows_dir: str | None = None,
 ) -> RunResult:
-    """Write every report of every valid request; list the invalid requests."""
+    """Write every report of every valid request; list the invalid requests.
+
+    The report rows, tagged with ``request_id`` and ``path``, are kept as a
+    table in ``rows_dir`` if it is given.
+    """
     meta = requests.select("request_id", "prefix", "submitted_ts")
     reports = requested_reports(ledger, requests, date_col).join(meta, "request_id")
     named = reports.withColumn(
@@ -45,7 +50,7 @@ def run_requests(
     )
     # Folders fixed by the requests alone; those of "all" requests come from the rows.
     names = request_entry_names(requests).select("report_name")
-    published = write_reports(named, out_dir, "report_name", names, on_published)
+    published = write_reports(named, out_dir, "report_name", names, on_published, rows_dir)
     invalid = [
         r["request_id"]
         for r in request_validation(requests).where(F.col("path") == "invalid").select("request_id").collect()
@@ -53,6 +58,27 @@ def run_requests(
     return RunResult(published=published, invalid_requests=sorted(invalid))
 
 
+def write_mode_reports(
+    rows: DataFrame,
+    out_dir: str,
+    rows_dir: str,
+    mode: str,
+    run_ts: _dt.datetime,
+    prefix: str | None = None,
+    entries: DataFrame | None = None,
+) -> DataFrame:
+    """Write the reports of one mode, and return their rows from the table kept in ``rows_dir``.
+
+    ``rows`` are report rows with their ``freq``. ``entries`` (``freq`` and
+    period) lists reports that get a file even without rows.
+    """
+    run_time = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    name = report_name(F.lit(prefix).cast("string"), F.lit(mode), F.col("freq"), F.col(PERIOD), run_time).alias("report_name")
+    names = None if entries is None else entries.select(name)
+    write_reports(rows.select("*", name), out_dir, "report_name", names, rows_dir=rows_dir)
+    return rows.sparkSession.read.parquet(rows_dir).select(PERIOD, *GROUP_KEYS, TOTAL, "freq")
+
+
 def run_report(
     ledger: DataFrame,
     out_dir: str,

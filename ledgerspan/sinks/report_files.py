@@ -31,7 +31,7 @@ from ledgerspan.sources.files import with_line_numbers
 FILE_COLUMNS = (*GROUP_KEYS, TOTAL)
 HEADER = ",".join(FILE_COLUMNS)
 DATA_FILE = "part-00000.csv"
-STAGING = "_staging"
+STAGING = "_staging-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,6 +70,7 @@ def write_reports(
     name_col: str = "report_name",
     names: DataFrame | None = None,
     on_published: Callable[[str], None] | None = None,
+    rows_dir: str | None = None,
 ) -> list[str]:
     """Write each report to ``<out_dir>/<name>/part-00000.csv`` and return the names.
 
@@ -78,19 +79,26 @@ def write_reports(
     get a header-only file. ``on_published`` is called after each folder is
     published, e.g. for progress tracking.
 
-    The report rows are first written once to a staging table, so the plan
-    that computes them (for example a scan of the whole ledger) runs once; the
-    header rows and the files are then built from that table.
+    The report rows are first written once to a table, so the plan that
+    computes them (for example a scan of the whole ledger) runs once; the
+    header rows and the files are then built from that table. It is kept, with
+    all columns of ``reports``, if ``rows_dir`` names a new folder for it.
+
+    Several requests may ask for the same report. It has one file, with each of
+    its groups once.
     """
     spark = reports.sparkSession
-    staging = f"{out_dir.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
+    staging = f"{out_dir.rstrip('/')}/{STAGING}{uuid.uuid4().hex}"
     fs, staging_path = _fs(spark, staging)
     try:
-        reports.select(name_col, *FILE_COLUMNS).write.parquet(f"{staging}/rows")
-        staged = spark.read.parquet(f"{staging}/rows")
+        rows = reports if rows_dir else reports.select(name_col, *FILE_COLUMNS)
+        rows_dir = rows_dir or f"{staging}/rows"
+        rows.write.parquet(rows_dir)
+        staged = spark.read.schema(rows.schema).parquet(rows_dir)
         lines = report_lines(staged, name_col, names)
         (
             lines.repartition("__name")
+            .dropDuplicates(["__name", "__kind", *REPORT_ORDER])
             .sortWithinPartitions(*_file_order())
             .select(F.col("__name").alias("report"), F.col("__line").alias("value"))
             .write.mode("errorifexists")
@@ -155,15 +163,18 @@ def publish(
 
 
 def read_report_folders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(report_name, row_count) of every report folder under ``out_dir``; data rows exclude the header."""
+    """(report_name, row_count, header) of every report folder under ``out_dir``; ``header`` is the file's first line."""
     pattern = f"{out_dir.rstrip('/')}/*/{DATA_FILE}"
     fs, _ = _fs(spark, out_dir)
     jvm = spark.sparkContext._jvm
     if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)):
-        return spark.createDataFrame([], "report_name string, row_count bigint")
-    text = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("f"))
+        return spark.createDataFrame([], "report_name string, row_count bigint, header string")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    text = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("f"), "value", place.alias("place"))
     folder = F.url_decode(F.replace(F.regexp_extract("f", r"/([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
-    return text.groupBy(folder.alias("report_name")).agg((F.count(F.lit(1)) - 1).alias("row_count"))
+    return text.groupBy(folder.alias("report_name")).agg(
+        (F.count(F.lit(1)) - 1).alias("row_count"), F.min_by("value", "place").alias("header")
+    )
 
 
 def read_report_file(spark: SparkSession, folder: str) -> DataFrame:

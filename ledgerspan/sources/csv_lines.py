@@ -16,7 +16,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspan.columns import AMOUNT, BAL_TYPE, COUNTRY, DIST, LEDGER_TYPES, TRX_DT
@@ -71,7 +71,7 @@ def _field(name: str):
     return F.when(pos > 0, unquote(F.try_element_at(F.col("__fields"), pos)))
 
 
-def _typed(rows: DataFrame) -> DataFrame:
+def _typed(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.select(
         F.col("file_id").cast("bigint"),
         F.col("line_no").cast("int"),
@@ -80,6 +80,7 @@ def _typed(rows: DataFrame) -> DataFrame:
         parse_long(_field(BAL_TYPE), LEDGER_TYPES[BAL_TYPE]).alias(BAL_TYPE),
         parse_amount(_field(AMOUNT), LEDGER_TYPES[AMOUNT]).alias(AMOUNT),
         _field(TRX_DT).alias(TRX_DT),
+        *more,
     )
 
 
@@ -114,6 +115,19 @@ def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_classified(_classified(lines))
 
 
+def write_parsed(lines: DataFrame, table_dir: str) -> DataFrame:
+    """Parse the lines once into a new table, and return its typed rows.
+
+    The table is partitioned by ``quarantined``; the text of quarantined lines
+    is in its column ``line``.
+    """
+    bad = F.col("__bad")
+    parsed = _typed(_classified(lines), F.when(bad, F.col("line")).alias("line"), bad.alias("quarantined"))
+    parsed.write.partitionBy("quarantined").parquet(table_dir)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(table_dir)
+    return stored.where(~F.col("quarantined")).select(*ROW_COLUMNS)
+
+
 def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the listed files only (a semi-join on file_id, before any parsing)."""
     return lines.join(files.select("file_id"), "file_id", "left_semi")

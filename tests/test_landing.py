@@ -259,7 +259,7 @@ def test_incremental_table_load(spark, scratch, data_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     bad = read_quarantine(spark, bad_dir)
     assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, want_bad.collect()))
-    assert again <= listing.count()
+    assert again == 0
 
 
 def test_read_csv_folder(spark, scratch):
