@@ -9,7 +9,8 @@ have by chance or by custom stay. Offsets are code points of the original
 text, end exclusive.
 
 A digest that a large part of all units share is reduced within each task
-before it is shuffled. Null and empty texts have no units. A row with the same
+before it is shuffled. Texts are cut once; digests and places are kept in a
+table that both steps read. Null and empty texts have no units. A row with the same
 id and text as another is the same document. An empty table gives no spans.
 """
 
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.text import text_key
+from ledgerspan.llm.text import text_key, written
 
 MIN_WORDS = 15
 
@@ -56,7 +57,7 @@ def text_units(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Spans to remove: ``doc_id``, ``text_key``, ``start``, ``end``, ``words``, and ``kept_doc_id``, which keeps the first unit."""
-    units = text_units(docs)
+    units = written(text_units(docs), "text-units")
     place = F.struct("doc_id", "text_key", "unit")
     shared = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     repeats = units.join(shared, "digest").where(place != F.col("first")).distinct()
