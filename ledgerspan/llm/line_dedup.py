@@ -20,39 +20,52 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from ledgerspan.llm.text import text_key, written
 
 MIN_WORDS = 15
 
 _UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def text_units(docs: DataFrame) -> DataFrame:
     """One row per unit with a word: ``doc_id``, ``text_key``, ``unit`` number, ``start``, ``end``, ``words``, ``digest``."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
+
+            def units() -> pa.RecordBatch:
+                at = pa.array(owner, pa.int64())
+                keys = [batch.column(name).take(at) for name in ("doc_id", "text_key")]
+                places = [pa.array(column, pa.int32()) for column in (unit, start, end, words)]
+                return pa.RecordBatch.from_arrays([*keys, *places, pa.array(digest, pa.binary())], names)
+
+            owner, unit, start, end, words, digest = ([] for _ in range(6))
+            for i, text in enumerate(batch.column("text").to_pylist()):
                 number = 0
                 for m in _UNIT.finditer(text):
-                    if words := m[0].split():
-                        rows.append((doc, key, number, m.start(), m.end(), len(words), " ".join(words).translate(_LOWER)))
+                    if own := m[0].split():
+                        owner.append(i)
+                        unit.append(number)
+                        start.append(m.start())
+                        end.append(m.end())
+                        words.append(len(own))
+                        # Lower case of bytes changes A-Z alone.
+                        digest.append(xxh3_128_digest(" ".join(own).encode("utf-8", "surrogatepass").lower()))
                         number += 1
-                    if len(rows) >= 20_000:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-            yield pd.DataFrame(rows, columns=columns)
+                    if len(owner) >= 20_000:
+                        yield units()
+                        owner, unit, start, end, words, digest = ([] for _ in range(6))
+            yield units()
 
-    columns = ["doc_id", "text_key", "unit", "start", "end", "words", "line"]
+    names = ["doc_id", "text_key", "unit", "start", "end", "words", "digest"]
     texts = docs.where("text is not null").select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, unit int, start int, end int, words int, line string"
-    units = texts.mapInPandas(cut, schema)
-    return units.withColumn("digest", F.struct(F.xxhash64("line"), F.hash("line"))).drop("line")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(cut, f"doc_id {kind}, text_key long, unit int, start int, end int, words int, digest binary")
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
