@@ -75,14 +75,19 @@ def fit(texts: Sequence[str | None], toxic: np.ndarray) -> SeverityModel:
     none = SeverityModel(np.zeros(2**_BITS, np.float32), np.array([50.0, 51.0]))
     if not toxic.any() or toxic.all():
         return none
-    parts = list(features(texts))
-    text, feature = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    total = np.maximum(np.bincount(text, minlength=len(texts)), 1)
-    seen = np.bincount(feature, minlength=2**_BITS)
+    # Pairs are counted slice by slice and held in 32 bits; only those that tell something are joined.
+    parts = []
+    total, seen, seen_toxic = np.zeros(len(texts)), np.zeros(2**_BITS), np.zeros(2**_BITS)
+    for text, feature in features(texts):
+        total += np.bincount(text, minlength=len(texts))
+        seen += np.bincount(feature, minlength=2**_BITS)
+        seen_toxic += np.bincount(feature, toxic[text], minlength=2**_BITS)
+        parts.append((text.astype(np.int32), feature.astype(np.int32)))
+    total = np.maximum(total, 1)
     expected = seen * toxic.mean()
-    telling = np.abs(np.bincount(feature, toxic[text], minlength=2**_BITS) - expected) > _TELLING * np.sqrt(expected)
-    kept = (telling & (seen >= _RARE))[feature]
-    text, feature = text[kept], feature[kept]
+    telling = (np.abs(seen_toxic - expected) > _TELLING * np.sqrt(expected)) & (seen >= _RARE)
+    parts = [(text[telling[feature]], feature[telling[feature]]) for text, feature in parts]
+    text, feature = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
     if not len(feature):
         return none
     known, column = np.unique(feature, return_inverse=True)
