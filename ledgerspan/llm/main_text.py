@@ -11,7 +11,7 @@ Penalties are learned from labelled pages: pages that mark their own content
 with ``article`` or ``main`` elements. A tag's penalty is the share of its
 words that lie outside the content. Names commonly used for menus, adverts,
 notices, forms and comments count as seen outside from the start. At most
-``sample`` pages, in hash order, are used for this.
+``sample`` different pages, in hash order of id and address, are used for this.
 
 Scripts, styles and comments are never text. Null or empty html gives an empty
 text. Unclosed tags and cut-off pages are read as far as they go. Repeated
@@ -152,8 +152,12 @@ def learn_penalties(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
             rows = [(tag, inside[tag], outside[tag]) for tag in inside.keys() | outside.keys()]
             yield pd.DataFrame(rows, columns=["tag", "inside", "outside"])
 
-    chosen = pages.select("page_id", "html").orderBy(F.xxhash64("page_id", "html")).limit(sample)
-    counted = chosen.mapInPandas(tally, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
+    # Pages are chosen by their keys alone, so no html is moved to choose them.
+    keyed = pages.select(F.xxhash64("page_id", "url").alias("key"), "html")
+    chosen = keyed.select("key").distinct().orderBy("key").limit(sample)
+    sampled = keyed.join(F.broadcast(chosen), "key").select("html")
+    tallies = sampled.mapInPandas(tally, "tag string, inside long, outside long")
+    counted = tallies.groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
     penalties = {name: 1.0 for name in _OUTSIDE} | {"." + name: 1.0 for name in _OUTSIDE}
     for tag, inside, outside in counted.collect():
         known = _ASSUMED if tag in penalties else 0
