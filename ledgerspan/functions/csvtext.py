@@ -41,11 +41,18 @@ def has_unclosed_quote(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes; empty text becomes null."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    value = F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
+    value = F.when(field.rlike(r'(?s)^".*"\z'), inner).otherwise(field)
     return F.when(value != "", value)
 
 
+def parse_field(text: Column, sql_type: str) -> Column:
+    """A field as a ledger value: text unchanged, whole numbers and amounts by their own rules."""
+    if sql_type == "string":
+        return text
+    return (parse_amount if sql_type.startswith("decimal") else parse_long)(text, sql_type)
+
+
 def parse_long(text: Column, sql_type: str = "bigint") -> Column:
     """Optional minus and digits (leading zeros allowed), else null."""
     return F.when(text.rlike(r"^-?\d+$"), text.try_cast(sql_type))

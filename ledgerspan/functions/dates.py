@@ -39,17 +39,24 @@ def strip_time(text: Column) -> Column:
     return F.regexp_extract(text, r"^\s*(\S*)", 1)
 
 
-def text_month_index(text: Column) -> Column:
-    """Month index of an ``M/d/yyyy`` date text, or null when it names no real day.
+def text_date(text: Column) -> Column:
+    """The day that an ``M/d/yyyy`` date text names, or null when it names no real day.
 
     The date part is cut out with one regular expression (which also fixes
     the digit counts) and parsed strictly, so impossible days such as 2/30
-    give null. The index is one chain of expressions with a single reference
+    give null.
+    """
+    return F.try_to_date(F.regexp_extract(text, _DATE_PART, 1), "M/d/yyyy")
+
+
+def text_month_index(text: Column) -> Column:
+    """Month index of an ``M/d/yyyy`` date text, or null when it names no real day.
+
+    The index is one chain of expressions with a single reference
     to the parsed day: when Spark inlines it into a filter, which has no
     common-subexpression elimination, the text is still parsed only once.
     """
-    day = F.try_to_date(F.regexp_extract(text, _DATE_PART, 1), "M/d/yyyy")
-    whole_months = F.months_between(F.trunc(day, "MM"), F.lit(_EPOCH).cast("date"))
+    whole_months = F.months_between(F.trunc(text_date(text), "MM"), F.lit(_EPOCH).cast("date"))
     return whole_months.cast("int") + 12
 
 

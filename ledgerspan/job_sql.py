@@ -491,6 +491,46 @@ FROM h LEFT JOIN ledger_files f USING (file_id)"""
 
 READY_FILE_REPORTS = _with(_CSV) + "," + _all_report("mlabel", "ready_rows")[len("WITH ") :]
 
+# The same, with distributor ids as the text between the commas.
+TEXT_ID_EXTRACT_REPORTS = READY_FILE_REPORTS.replace(
+    r"CASE WHEN regexp_full_match(v[p_d], '-?\d+') THEN TRY_CAST(v[p_d] AS BIGINT) END AS DIST_ID",
+    "CASE WHEN p_d > 0 THEN v[p_d] END AS DIST_ID",
+)
+
+EXTRACT_INTAKE_SUMMARY = _with(_CSV) + "," + _labelled("csv_rows") + """,
+amounts AS (SELECT file_id, line_no, v[p_a] AS amount_text FROM raw),
+sums AS (
+    SELECT file_id, COUNT(*) AS row_count,
+           COUNT(*) FILTER (amount_text IS NOT NULL AND BAL_AMT IS NULL) AS lost_amounts,
+           COUNT(*) FILTER (d IS NULL) AS undated, MIN(d) AS first_date, MAX(d) AS last_date,
+           SUM(BAL_AMT) AS amount_sum
+    FROM labelled JOIN amounts USING (file_id, line_no) GROUP BY file_id
+),
+rejected AS (SELECT file_id, COUNT(*) AS quarantined FROM data WHERE bad GROUP BY file_id)
+SELECT f.file_id, f.path, f.file_id IN (SELECT file_id FROM ready) AS ready, COALESCE(row_count, 0) AS row_count,
+       COALESCE(quarantined, 0) AS quarantined, COALESCE(lost_amounts, 0) AS lost_amounts,
+       COALESCE(undated, 0) AS undated, first_date, last_date, amount_sum
+FROM ledger_files f LEFT JOIN sums USING (file_id) LEFT JOIN rejected USING (file_id)
+WHERE f.path LIKE '%.csv'"""
+
+REPEATED_DELIVERIES = _with(_CSV) + """,
+texts AS (SELECT file_id, list(c ORDER BY line_no) AS content FROM clean GROUP BY file_id),
+sums AS (SELECT file_id, COUNT(*) AS row_count, SUM(BAL_AMT) AS amount_sum FROM ready_rows GROUP BY file_id),
+ranked AS (
+    SELECT f.file_id, f.path, row_count, amount_sum,
+           first_value(f.file_id) OVER (PARTITION BY content ORDER BY f.modified_ts, f.file_id) AS original_file_id
+    FROM sums JOIN texts USING (file_id) JOIN ledger_files f USING (file_id)
+)
+SELECT file_id, path, original_file_id, row_count, amount_sum FROM ranked WHERE file_id <> original_file_id"""
+
+EXTRACTS_TO_REPORT_FILES = (
+    _with(_CSV) + ",\nnames AS (" + _NAMES.replace("bal_ledger", "ready_rows") + "),\n"
+    "rows AS (" + _REQUESTED.replace("bal_ledger", "ready_rows") + "),\n"
+    f"files AS (SELECT DISTINCT n.report_name, {_KEYS}, TOTAL FROM names n JOIN rows r USING (request_id, period))\n"
+    "SELECT report_name, row_number() OVER (PARTITION BY report_name ORDER BY TRX_ISO_CNTRY_CD NULLS FIRST,"
+    f" BAL_TYPE_ID NULLS FIRST, DIST_ID NULLS FIRST) AS file_row, {_KEYS}, TOTAL FROM files"
+)
+
 REPORT_CSV_FILE = (
     "WITH report AS (" + LAST_CLOSED_MONTH_REPORT + ")\n"
     "SELECT 1 AS line_no, 'TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL' AS line\n"
@@ -551,6 +591,10 @@ REFERENCE_SQL = {
     "ready_ledger_rows": READY_LEDGER_ROWS,
     "csv_header_check": CSV_HEADER_CHECK,
     "ready_file_reports": READY_FILE_REPORTS,
+    "text_id_extract_reports": TEXT_ID_EXTRACT_REPORTS,
+    "extract_intake_summary": EXTRACT_INTAKE_SUMMARY,
+    "repeated_deliveries": REPEATED_DELIVERIES,
+    "extracts_to_report_files": EXTRACTS_TO_REPORT_FILES,
     "report_csv_file": REPORT_CSV_FILE,
     "ledger_table_load": READY_LEDGER_ROWS,
     "ledger_stream_all_months": ALL_MONTHS_REPORT,

@@ -20,12 +20,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspan.columns import GROUP_KEYS, MONTH, PERIOD, QUARTER, TOTAL
+from ledgerspan.columns import DIST, GROUP_KEYS, MONTH, PERIOD, QUARTER, TOTAL
 from ledgerspan.functions.money import total_text
-from ledgerspan.operators import calendar, filters, periods, reports, requests, totals
+from ledgerspan.operators import calendar, extracts, filters, periods, reports, requests, totals
 from ledgerspan.plans import landing
 from ledgerspan.plans.runs import run_requests, write_mode_reports
-from ledgerspan.sinks.report_files import read_report_file, read_report_folders, write_reports
+from ledgerspan.sinks.report_files import read_report_file, read_report_folders, read_report_rows, write_reports
 from ledgerspan.sources import csv_lines
 from ledgerspan.sources import landing as landing_src
 
@@ -85,9 +85,18 @@ def csv_quarantine_lines(spark, tables_dir):
     return csv_lines.quarantine_lines(_lines(spark, tables_dir))
 
 
-def ready_ledger_rows(spark, tables_dir):
+def ready_ledger_rows(spark, tables_dir, types=None):
+    """Typed rows of the ready extracts; ``types`` declares column types other than the ledger's."""
     ready = csv_lines.lines_of_files(_lines(spark, tables_dir), landing_src.ready_files(_listing(spark, tables_dir)))
-    return csv_lines.write_parsed(ready, work_dir(spark, "ready_rows"))
+    return csv_lines.write_parsed(ready, work_dir(spark, "ready_rows"), types)
+
+
+def extract_intake_summary(spark, tables_dir):
+    return extracts.intake_summary(_listing(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def repeated_deliveries(spark, tables_dir):
+    return extracts.repeated_deliveries(_listing(spark, tables_dir), _lines(spark, tables_dir))
 
 
 def csv_header_check(spark, tables_dir):
@@ -236,14 +245,31 @@ def range_report(spark, tables_dir, expr: str = DEFAULT_RANGE, out_dir=None, run
     return _written_reports(spark, rows, None, "range", out_dir, run_ts, entries).drop("freq")
 
 
-def requested_reports(spark, tables_dir, out_dir=None):
-    """Write every report of every valid request and return the rows; invalid requests are logged."""
-    work = work_dir(spark, "requested_reports")
-    result = run_requests(
-        _ledger(spark, tables_dir), _requests(spark, tables_dir), out_dir or f"{work}/reports", rows_dir=f"{work}/rows"
-    )
+def _run(ledger, asked, out_dir, rows_dir=None):
+    """Write every report of every valid request; invalid requests are logged."""
+    result = run_requests(ledger, asked, out_dir, rows_dir=rows_dir)
     if result.invalid_requests:
         _log.warning("invalid report requests: %s", result.invalid_requests)
+    return result
+
+
+def extracts_to_report_files(spark, tables_dir, out_dir=None):
+    """Serve every valid request from the ready extracts, and return what the written report files hold."""
+    out_dir = out_dir or work_dir(spark, "extract_reports")
+    result = _run(ready_ledger_rows(spark, tables_dir), _requests(spark, tables_dir), out_dir)
+    return read_report_rows(spark, out_dir, result.published)
+
+
+def text_id_extract_reports(spark, tables_dir, out_dir=None, run_ts=DEFAULT_RUN_TS):
+    """All monthly reports of the ready extracts, with distributor ids kept as text."""
+    rows = landing.report_of(ready_ledger_rows(spark, tables_dir, {DIST: "string"}), "all", MONTH, None)
+    return _written_reports(spark, rows, MONTH, "all", out_dir, run_ts).drop("freq")
+
+
+def requested_reports(spark, tables_dir, out_dir=None):
+    """Write every report of every valid request and return the rows."""
+    work = work_dir(spark, "requested_reports")
+    _run(_ledger(spark, tables_dir), _requests(spark, tables_dir), out_dir or f"{work}/reports", f"{work}/rows")
     return spark.read.parquet(f"{work}/rows").select("request_id", "path", PERIOD, *GROUP_KEYS, TOTAL)
 
 

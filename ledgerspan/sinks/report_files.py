@@ -24,9 +24,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspan.columns import GROUP_KEYS, REPORT_ORDER, TOTAL
-from ledgerspan.functions.csvtext import csv_line
-from ledgerspan.sources.files import with_line_numbers
+from ledgerspan.columns import GROUP_KEYS, LEDGER_TYPES, REPORT_ORDER, TOTAL
+from ledgerspan.functions.csvtext import csv_line, split_fields, unquote
+from ledgerspan.sources.files import normalized_path, with_line_numbers
 
 FILE_COLUMNS = (*GROUP_KEYS, TOTAL)
 HEADER = ",".join(FILE_COLUMNS)
@@ -177,6 +177,21 @@ def read_report_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def read_report_rows(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
+    """Data rows of the named reports as their files hold them: report_name, file_row (from 1) and the file's columns."""
+    if not names:
+        types = ", ".join(f"{c} {LEDGER_TYPES.get(c, 'string')}" for c in FILE_COLUMNS)
+        return spark.createDataFrame([], f"report_name string, file_row bigint, {types}")
+    text = spark.read.option("lineSep", "\n").text([f"{out_dir.rstrip('/')}/{name}/{DATA_FILE}" for name in names])
+    lines = with_line_numbers(text.select(normalized_path(F.col("_metadata.file_path")).alias("path"), "value"))
+    fields = lines.where("line_no > 1").select("path", "line_no", split_fields(F.col("value")).alias("fields"))
+    return fields.select(
+        F.element_at(F.split("path", "/"), -2).alias("report_name"),
+        (F.col("line_no") - 1).cast("bigint").alias("file_row"),
+        *[unquote(F.col("fields")[i]).cast(LEDGER_TYPES.get(c, "string")).alias(c) for i, c in enumerate(FILE_COLUMNS)],
+    )
+
+
 def read_report_file(spark: SparkSession, folder: str) -> DataFrame:
     """(line_no, line) of a report folder's data file, in file order."""
     text = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/{DATA_FILE}")

@@ -11,19 +11,23 @@ The header of every file is reduced to one row (field count and the position
 of each ledger column) and joined to the data lines by file_id. That table
 has one row per file, so Spark broadcasts it when small; when a single file
 holds a large share of the lines, adaptive execution splits the skewed join
-partition.
+partition. Fields are split after the join, so a shuffle moves plain lines.
+
+Columns have the ledger's types. Callers may declare others with ``types``, for
+example ``{"DIST_ID": "string"}`` for distributor ids that are not numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspan.columns import AMOUNT, BAL_TYPE, COUNTRY, DIST, LEDGER_TYPES, TRX_DT
 from ledgerspan.functions.csvtext import (
     has_unclosed_quote,
-    parse_amount,
-    parse_long,
+    parse_field,
     split_fields,
     strip_cr,
     unquote,
@@ -55,9 +59,8 @@ def _classified(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") > 1)
         .withColumn("__clean", clean)
         .where(F.col("__clean") != "")
-        .withColumn("__fields", split_fields(F.col("__clean")))
     )
-    joined = data.join(headers(lines), "file_id", "left")
+    joined = data.join(headers(lines), "file_id", "left").withColumn("__fields", split_fields(F.col("__clean")))
     bad = (
         F.col("field_count").isNull()
         | has_unclosed_quote(F.col("__clean"))
@@ -71,22 +74,24 @@ def _field(name: str):
     return F.when(pos > 0, unquote(F.try_element_at(F.col("__fields"), pos)))
 
 
-def _typed(rows: DataFrame, *more: Column) -> DataFrame:
+def _typed(rows: DataFrame, types: Mapping[str, str] | None = None, *more: Column) -> DataFrame:
+    types = {**LEDGER_TYPES, **(types or {})}
     return rows.select(
         F.col("file_id").cast("bigint"),
         F.col("line_no").cast("int"),
-        _field(COUNTRY).alias(COUNTRY),
-        parse_long(_field(DIST), LEDGER_TYPES[DIST]).alias(DIST),
-        parse_long(_field(BAL_TYPE), LEDGER_TYPES[BAL_TYPE]).alias(BAL_TYPE),
-        parse_amount(_field(AMOUNT), LEDGER_TYPES[AMOUNT]).alias(AMOUNT),
-        _field(TRX_DT).alias(TRX_DT),
+        *[parse_field(_field(c), types[c]).alias(c) for c in LEDGER_COLUMNS],
         *more,
     )
 
 
-def ledger_csv_rows(lines: DataFrame) -> DataFrame:
+def ledger_csv_rows(lines: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
     """Typed ledger rows of every well-formed data line, keyed by (file_id, line_no)."""
-    return _typed(_classified(lines).where(~F.col("__bad")))
+    return _typed(_classified(lines).where(~F.col("__bad")), types)
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty data line as a typed row, with its ``amount_text`` and whether it is ``quarantined``."""
+    return _typed(_classified(lines), None, _field(AMOUNT).alias("amount_text"), F.col("__bad").alias("quarantined"))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -103,26 +108,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return _classified(lines)
 
 
-def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_classified(classified: DataFrame, types: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) of classified lines."""
-    rows = _typed(classified.where(~F.col("__bad")))
+    rows = _typed(classified.where(~F.col("__bad")), types)
     bad = classified.where(F.col("__bad")).select("file_id", F.col("line_no").cast("int"), "line")
     return rows, bad
 
 
-def parse_ledger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_ledger_lines(lines: DataFrame, types: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Both outputs of one parse: (typed rows, quarantined lines)."""
-    return split_classified(_classified(lines))
+    return split_classified(_classified(lines), types)
 
 
-def write_parsed(lines: DataFrame, table_dir: str) -> DataFrame:
+def write_parsed(lines: DataFrame, table_dir: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Parse the lines once into a new table, and return its typed rows.
 
     The table is partitioned by ``quarantined``; the text of quarantined lines
     is in its column ``line``.
     """
     bad = F.col("__bad")
-    parsed = _typed(_classified(lines), F.when(bad, F.col("line")).alias("line"), bad.alias("quarantined"))
+    parsed = _typed(_classified(lines), types, F.when(bad, F.col("line")).alias("line"), bad.alias("quarantined"))
     parsed.write.partitionBy("quarantined").parquet(table_dir)
     stored = lines.sparkSession.read.schema(parsed.schema).parquet(table_dir)
     return stored.where(~F.col("quarantined")).select(*ROW_COLUMNS)

@@ -146,3 +146,50 @@ def test_from_extracts_to_report_files(spark, scratch):
     report = landing_dir_report(spark, f"{scratch}/in", "all", "month").selectExpr("*", "'month' as freq")
     write_mode_reports(report, f"{scratch}/out", f"{scratch}/rows", "all", RUN, "BAL")
     assert _files(f"{scratch}/out") == {"BAL_all_MONTH-2018M01_05.02.2018-070809.000": HEADER + "US,1,1,3.25\n"}
+
+
+@pytest.fixture(scope="module")
+def landing(spark, tmp_path_factory):
+    """Made-up extracts: 2 repeats 1 with other line endings, 3 is not ready, 4 has odd ids and a lost amount."""
+    header = "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT"
+    files = {
+        1: [header, "US,7,1,1.25,1/5/2018", "US,7,1", ""],
+        2: [header + "\r", "US,7,1,1.25,1/5/2018\r", "US,7,1\r", "\r"],
+        3: [header, "US,7,1,1.25,1/5/2018", "US,7,1", ""],
+        4: [header, "US,007,1,2.00,1/6/2018", 'US,A17,1,"1,000.00",junk'],
+    }
+    time = dt.datetime(2018, 2, 1)
+    listing = [(i, f"/in/{i}.csv", 9, time + dt.timedelta(hours=i)) for i in files]
+    listing += [(i + 10, f"/in/{i}.csv.done", 0, time) for i in (1, 2, 4)]
+    requests = [(1, RUN, "all", "month", None, dt.date(2018, 5, 2), "BAL"), (2, RUN, "weekly", None, None, dt.date(2018, 5, 2), None)]
+    base = str(tmp_path_factory.mktemp("landing"))
+    for name, data, schema in (
+        ("ledger_files", listing, "file_id bigint, path string, bytes bigint, modified_ts timestamp_ntz"),
+        ("ledger_file_lines", [(i, n, x) for i, f in files.items() for n, x in enumerate(f, 1)], "file_id bigint, line_no int, line string"),
+        ("report_requests", requests, "request_id bigint, submitted_ts timestamp_ntz, mode string, freq string, range_expr string, as_of date, prefix string"),
+    ):
+        spark.createDataFrame(data, schema).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def test_text_ids_stay_apart(spark, landing):
+    found = rows(jobs.text_id_extract_reports(spark, landing), "period", "DIST_ID", "TOTAL")
+    assert found == [("2018M01", "007", "2.00"), ("2018M01", "7", "2.50"), ("UNKNOWN", "A17", None)]
+
+
+def test_intake_summary_and_repeated_deliveries(spark, landing):
+    found = rows(jobs.extract_intake_summary(spark, landing).drop("path"))
+    day = dt.date(2018, 1, 5)
+    same = (1, 1, 0, 0, day, day, Decimal("1.25"))
+    assert found == [
+        (1, True, *same), (2, True, *same), (3, False, *same),
+        (4, True, 2, 0, 1, 1, dt.date(2018, 1, 6), dt.date(2018, 1, 6), Decimal(2)),
+    ]
+    assert rows(jobs.repeated_deliveries(spark, landing)) == [(2, "/in/2.csv", 1, 1, Decimal("1.25"))]
+
+
+def test_run_over_extracts_returns_what_its_files_hold(spark, landing, scratch):
+    found = rows(jobs.extracts_to_report_files(spark, landing, out_dir=scratch))
+    name = "BAL_all_MONTH-{}_05.02.2018-070809.000"
+    assert found == [(name.format("2018M01"), 1, "US", 7, 1, "4.50"), (name.format("UNKNOWN"), 1, "US", None, 1, None)]
+    assert _files(scratch)[name.format("2018M01")] == HEADER + "US,7,1,4.50\n"
