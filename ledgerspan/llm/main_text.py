@@ -4,14 +4,20 @@ A page is read as a sequence of blocks: runs of text between block tags. The
 words of a block score +1 each, less a penalty for the tags in force there
 (open elements, their class and id names, links), and the tags passed on the
 way cost a little. One linear scan (Kadane's) finds the contiguous run of
-blocks with the highest sum. Blocks inside it that score negative themselves,
+blocks with the highest sum. Blocks inside it with a high penalty of their own,
 such as an advert in the middle of an article, are left out.
 
-Penalties are learned from labelled pages: pages that mark their own content
-with ``article`` or ``main`` elements. A tag's penalty is the share of its
-words that lie outside the content. Names commonly used for menus, adverts,
-notices, forms and comments count as seen outside from the start. At most
-``sample`` different pages, in hash order of id and address, are used for this.
+Only telling tags have penalties: elements and names commonly used for menus,
+adverts, notices, forms and comments, and tags with a class or id name that
+holds no content on any labelled page. Labelled pages mark their own content
+with ``article`` or ``main`` elements; at most ``sample`` different pages, in
+hash order of id and address, are used for this. Plain containers and lists are
+neutral, since other pages may hold their article in them.
+
+A page that marks most of its text in one element is taken at its word: its
+text outside the marks is left out, and inside them only telling elements are.
+Names learned from other pages count on pages without such marks, unless they
+would take most of the text; such a page uses the names differently.
 
 Scripts, styles and comments are never text. Null or empty html gives an empty
 text. Unclosed tags and cut-off pages are read as far as they go. Repeated
@@ -42,6 +48,8 @@ _PIECE = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+#: Class names that say what else the page has, such as ``has-sidebar``.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
 
 _CONTENT = {"article", "main"}
 _CONTAINERS = _CONTENT | set(
@@ -55,17 +63,23 @@ _OUTSIDE = set(
     "breadcrumb breadcrumbs menu navbar navigation toolbar pagination share sharing social related recommended comment "
     "comments discussion replies respond disqus copyright legal disclaimer".split()
 )
-#: Words that an assumed penalty weighs as much as; the largest loss of one block; the cost of a tag.
-_ASSUMED, _MOST, _TAG = 50, 25, 0.1
+#: Pages on which a name must hold no content to be as likely telling as not; the largest loss of one block; the cost of a tag.
+_FEW, _MOST, _TAG = 10, 25, 0.1
 
 
 @dataclass
 class Block:
-    """A run of text with the tags in force and the number of block tags before it."""
+    """A run of text with the tags in force and the number of block tags before it.
+
+    ``marked`` is the number of the content element around it, 0 for none;
+    ``around`` are the tags outside that element, ``within`` its own and those inside.
+    """
 
     text: str
     links: int
-    tags: frozenset[str]
+    around: frozenset[str]
+    within: frozenset[str]
+    marked: int
     passed: int
     words: int = field(init=False)
 
@@ -74,8 +88,10 @@ class Block:
 
 
 def _names(tag: str, attributes: str) -> frozenset[str]:
-    found = " ".join("".join(groups) for groups in _NAMES.findall(attributes)) if attributes else ""
-    return frozenset([tag, *("." + name for name in re.split(r"[^a-z0-9]+", found.lower()) if name)])
+    """The tag, its class and id names, and both together; the names of ``body`` describe the page, not a part of it."""
+    found = " ".join("".join(groups) for groups in _NAMES.findall(attributes)) if attributes and tag != "body" else ""
+    names = [name for name in re.split(r"[^a-z0-9]+", _ABOUT_OTHERS.sub(" ", found.lower())) if name]
+    return frozenset([tag, *("." + name for name in names), *(f"{tag}.{name}" for name in names)])
 
 
 def page_blocks(page: str | None) -> list[Block]:
@@ -84,14 +100,16 @@ def page_blocks(page: str | None) -> list[Block]:
     open_elements: list[tuple[str, frozenset[str]]] = []
     leaf: frozenset[str] = frozenset()
     parts: list[str] = []
-    links = passed = 0
+    links = passed = contents = 0
     in_link = False
 
     def finish() -> None:
         nonlocal parts, links, passed
         if text := " ".join(html.unescape("".join(parts)).split()):
-            tags = leaf.union(*(names for _, names in open_elements))
-            blocks.append(Block(text, links, tags, passed))
+            sets = [names for _, names in open_elements] + [leaf]
+            mark = next((i for i, (name, _) in enumerate(open_elements) if name in _CONTENT), len(sets))
+            around, within = (frozenset().union(*part) for part in (sets[:mark], sets[mark:]))
+            blocks.append(Block(text, links, around, within, contents if within else 0, passed))
             passed = 0
         parts, links = [], 0
 
@@ -113,6 +131,7 @@ def page_blocks(page: str | None) -> list[Block]:
                 leaf = frozenset() if piece["close"] else _names(tag, piece["attributes"])
             elif not piece["close"]:
                 leaf = frozenset()
+                contents += tag in _CONTENT and not any(name in _CONTENT for name, _ in open_elements)
                 open_elements.append((tag, _names(tag, piece["attributes"])))
             elif any(name == tag for name, _ in open_elements):
                 leaf = frozenset()
@@ -122,25 +141,39 @@ def page_blocks(page: str | None) -> list[Block]:
     return blocks
 
 
+def _telling(tags: frozenset[str]) -> frozenset[str]:
+    return frozenset(tag for tag in tags if tag.removeprefix(".") in _OUTSIDE)
+
+
+def _wrappers(blocks: list[Block]) -> frozenset[str]:
+    """Tags around all of the marked content, or a form around the whole page: they tell nothing of what they hold."""
+    marked = [block.around for block in blocks if block.marked]
+    if marked:
+        return frozenset.intersection(*marked)
+    return frozenset({"form"}).intersection(*(block.around for block in blocks))
+
+
 def tag_tallies(page: str | None) -> tuple[Counter, Counter]:
-    """Words inside and outside the marked content, by tag in force; nothing for a page without marks."""
+    """Tags with names that hold some of the marked content, and that hold none, once each; nothing for a page without marks.
+
+    ``a`` counts the words of links inside and outside the content.
+    """
     inside, outside = Counter(), Counter()
     blocks = page_blocks(page)
-    if any(block.tags & _CONTENT for block in blocks):
+    if any(block.marked for block in blocks):
+        wrappers = _wrappers(blocks)
         for block in blocks:
-            tally = inside if block.tags & _CONTENT and not _assumed_outside(block.tags) else outside
-            for tag in block.tags - _CONTENT:
-                tally[tag] += block.words
-            tally["a"] += block.links
+            tags = (block.around - wrappers) | block.within
+            tally = inside if block.marked and not _telling(tags) else outside
+            tally.update({tag: 1 for tag in block.around | block.within if "." in tag[1:]} | {"a": block.links})
+        links = inside.pop("a", 0), outside.pop("a", 0)
+        inside, outside = Counter(inside.keys()), Counter(outside.keys() - inside.keys())
+        inside["a"], outside["a"] = links
     return inside, outside
 
 
-def _assumed_outside(tags: frozenset[str]) -> bool:
-    return any(tag.lstrip(".") in _OUTSIDE for tag in tags)
-
-
 def learn_penalties(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """Each tag's share of words outside the content, from 0 to 1."""
+    """Penalties from 0 to 1 of telling tags and names, of tags with names never seen to hold content, and of links."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,25 +193,47 @@ def learn_penalties(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     counted = tallies.groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
     penalties = {name: 1.0 for name in _OUTSIDE} | {"." + name: 1.0 for name in _OUTSIDE}
     for tag, inside, outside in counted.collect():
-        known = _ASSUMED if tag in penalties else 0
-        penalties[tag] = (outside + known) / (inside + outside + known + 1)
+        if tag == "a":
+            penalties[tag] = outside / (inside + outside + 1)
+        elif not inside:
+            penalties[tag] = outside / (outside + _FEW)
     return penalties
 
 
+def _block_penalties(blocks: list[Block], penalties: dict[str, float]) -> list[float]:
+    """The worst penalty that holds for each block."""
+
+    def worst(tags: frozenset[str]) -> float:
+        return max((penalties.get(tag, 0.0) for tag in tags), default=0.0)
+
+    wrappers = _wrappers(blocks)
+    told = [worst(_telling((block.around - wrappers) | block.within)) for block in blocks]
+    rest = [block for block, penalty in zip(blocks, told) if penalty <= 0.5]
+    words, marked = sum(block.words for block in rest), Counter()
+    for block in rest:
+        marked[block.marked] += block.words if block.marked else 0
+    if 2 * max(marked.values(), default=0) > words:
+        return [penalty if block.marked else 1.0 for block, penalty in zip(blocks, told)]
+
+    learned = [0.0 if block.marked else worst(frozenset(tag for tag in block.around if "." in tag[1:])) for block in blocks]
+    taken = sum(block.words for block, one, other in zip(blocks, told, learned) if one <= 0.5 < other)
+    return told if 2 * taken > words else [max(pair) for pair in zip(told, learned)]
+
+
 def main_blocks(blocks: list[Block], penalties: dict[str, float]) -> list[Block]:
-    """The blocks of the best-scoring contiguous region that score positive themselves."""
+    """The blocks of the best-scoring contiguous region, without those whose tags have a high penalty."""
     best, total, first, region = 0.0, 0.0, 0, (0, 0)
-    scores = []
+    worst = _block_penalties(blocks, penalties)
     for i, block in enumerate(blocks):
-        worst = max((penalties.get(tag, 0.0) for tag in block.tags if tag != "body"), default=0.0)
-        linked = penalties.get("a", 0.5) * block.links / block.words
-        scores.append(max(-_MOST, block.words * (1 - 2 * max(worst, linked))))
+        # Marked content goes on after an advert in it, and may consist of links.
+        linked = 0.0 if block.marked else penalties.get("a", 0.5) * block.links / block.words
+        score = max(0.0 if block.marked else -_MOST, block.words * (1 - 2 * max(worst[i], linked)))
         if total <= 0:
             total, first = 0.0, i
-        total += scores[-1] - (_TAG * block.passed if total > 0 else 0)
+        total += score - (_TAG * block.passed if total > 0 and not block.marked else 0)
         if total > best:
             best, region = total, (first, i + 1)
-    return [block for block, score in zip(blocks[slice(*region)], scores[slice(*region)]) if score > 0]
+    return [block for block, penalty in zip(blocks[slice(*region)], worst[slice(*region)]) if penalty <= 0.5]
 
 
 def extract_main_text(pages: DataFrame, penalties: dict[str, float]) -> DataFrame:
