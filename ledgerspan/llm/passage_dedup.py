@@ -5,13 +5,17 @@ whose hash of a few words is the least among their neighbours. Every passage
 of ``min_words`` words has one near its start, at the same word in every copy.
 Suffixes that begin with the same words are sorted, over range partitions, so
 that those that also agree before the place stand side by side. Each suffix is
-compared with its neighbours only, and the match is extended to the left and
-right word by word. Matches of one document that overlap form one passage, so
-passages may be of any length.
+compared with its neighbours, and the match is extended to the left and right
+word by word. Copies of a passage may be kept apart in the sort by texts that
+share less of it. They are found by their windows: each run of ``min_words``
+words around the first words of a suffix that its neighbour lacks is hashed,
+once for each series of neighbours that have it, and equal hashes are matches.
+Matches of one document that overlap form one passage, so passages may be of
+any length.
 
 Rows of the sort are split by range over all columns, so a passage that a
-large part of the corpus shares is spread over many tasks; the first and last
-rows of each partition are compared once more across the borders.
+large part of the corpus shares is spread over many tasks; windows also join
+what the borders of the partitions cut.
 
 Words are runs of characters other than white space, compared by hash and
 without case (A-Z). Null and empty texts, and texts shorter than the minimum,
@@ -21,11 +25,13 @@ have no passages. Rows equal in id and text are one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerspan.llm import wordhash
 from ledgerspan.llm.text import small_side, written
@@ -99,21 +105,55 @@ def _suffixes(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
 
 def _agreeing(a: bytes, b: bytes) -> int:
     """Leading two-byte words that agree."""
-    n = min(len(a), len(b)) // 2
-    for i in range(n):
-        if a[2 * i : 2 * i + 2] != b[2 * i : 2 * i + 2]:
-            return i
-    return n
-
-
-def _compare(rows: list[tuple], head: int, min_words: int) -> Iterator[tuple]:
-    """Matches of each sorted suffix with the next: (doc_id, row, start, end, other_doc_id), both ways."""
-    for a, b in zip(rows, rows[1:]):
-        if a[0] == b[0] and a[4:6] != b[4:6]:
-            left, right = _agreeing(a[1], b[1]), _agreeing(a[2], b[2])
+    n = min(len(a), len(b))
+    return (8 * n - (int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length()) // 16
+
+
+def _windows(row: tuple, before: int, head: int, min_words: int) -> Iterator[tuple]:
+    """The window that begins ``before`` words before the place, with its hash, if the text has it."""
+    left, right = row[1][: 2 * before], row[2][: 2 * (min_words - head - before)]
+    if len(left) + len(right) == 2 * (min_words - head):
+        key = xxh3_64_intdigest(row[0].to_bytes(8, signed=True) + bytes([before]) + left + right)
+        start = row[5] - before
+        yield row[3], row[4], start, start + min_words, None, key - 2**63
+
+
+def _compare(rows: Iterator[tuple], head: int, min_words: int) -> Iterator[tuple]:
+    """Matches of each sorted suffix with the next, both ways, and windows to be matched by hash.
+
+    Both are (doc_id, row, start, end, other_doc_id, window); either of the last two is null.
+
+    Suffixes that agree in the ``k`` words before their place form a block of
+    the sort. Equal windows from ``k`` words before are neighbours there, or
+    lie in two series with a third between them. So ``held`` keeps the starts
+    of a block's first two series and gives them out with the third, or where
+    the block may go on in another partition; it has null for a block given out.
+    """
+    spare = min_words - head
+    held: list[list[tuple] | None] = [None] * (spare + 1)
+    last = None
+    for row in rows:
+        left = right = -1
+        if last and last[0] == row[0]:
+            left, right = _agreeing(last[1], row[1]), _agreeing(last[2], row[2])
             if left + head + right >= min_words:
-                for x, y in ((a, b), (b, a)):
-                    yield x[3], x[4], x[5] - left, x[5] + head + right, y[3]
+                for x, y in ((last, row), (row, last)):
+                    yield x[3], x[4], x[5] - left, x[5] + head + right, y[3], None
+        if left < spare or right < spare:
+            for k in range(spare + 1):
+                if left < k and last:
+                    held[k] = [row]
+                elif right < spare - k:
+                    if held[k] is not None and len(held[k]) < 2:
+                        held[k].append(row)
+                        continue
+                    for start in [*(held[k] or []), row]:
+                        yield from _windows(start, k, head, min_words)
+                    held[k] = None
+        last = row
+    for k, starts in enumerate(held):
+        for start in starts or []:
+            yield from _windows(start, k, head, min_words)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -127,31 +167,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     columns = ["head", "before", "after", "doc_id", "row", "place"]
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = first = None
-        for batch in batches:
-            rows = list(batch[columns].itertuples(index=False, name=None))
-            if not rows:
-                continue
-            first = first or rows[0]
-            found = _compare([last, *rows] if last else rows, head, min_words)
-            yield pd.DataFrame(found, columns=["doc_id", "row", "start", "end", "other_doc_id"]).assign(edge=None)
-            last = rows[-1]
-        if last:
-            edges = [dict(zip(columns, row)) for row in (first, last)]
-            yield pd.DataFrame({"doc_id": None, "row": None, "start": None, "end": None, "other_doc_id": None, "edge": edges})
-
-    match = f"doc_id {kind}, row long, start long, end long, other_doc_id {kind}"
-    edge = f"struct<head:bigint,before:binary,after:binary,doc_id:{kind},row:bigint,place:bigint>"
-    in_order = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = written(in_order.mapInPandas(neighbours, f"{match}, edge {edge}"), "suffix-matches")
+        rows = chain.from_iterable(batch[columns].itertuples(index=False, name=None) for batch in batches)
+        found = _compare(rows, head, min_words)
+        while part := list(islice(found, 20_000)):
+            out = pd.DataFrame(part, columns=["doc_id", "row", "start", "end", "other_doc_id", "window"], dtype=object)
+            yield out.astype({"row": "int64", "start": "int64", "end": "int64"})
 
-    def across(batch: pd.DataFrame) -> pd.DataFrame:
-        rows = batch.sort_values(order)[columns].itertuples(index=False, name=None)
-        return pd.DataFrame(_compare(list(rows), head, min_words), columns=["doc_id", "row", "start", "end", "other_doc_id"])
-
-    # Two rows for each partition of the sort.
-    borders = compared.where("edge is not null").select("edge.*").distinct().groupBy().applyInPandas(across, match)
-    matches = compared.where("edge is null").drop("edge").unionByName(borders)
+    in_order = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    match = f"doc_id {kind}, row long, start long, end long, other_doc_id {kind}, window long"
+    compared = written(in_order.mapInPandas(neighbours, match), "suffix-matches")
+
+    windows = compared.where("window is not null").drop("other_doc_id")
+    place = F.struct("row", "start", "doc_id")
+    equal = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).where("n > 1")
+    itself = (F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))
+    apart = windows.join(equal, "window").withColumn("other_doc_id", F.when(itself, F.col("last.doc_id")).otherwise(F.col("first.doc_id")))
+    matches = compared.where("window is null").drop("window").unionByName(apart.drop("window", "first", "last", "n"))
 
     in_text = Window.partitionBy("row").orderBy("start", "end")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
