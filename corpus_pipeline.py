@@ -37,8 +37,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents in the mix, each with the words ``taken`` from it."""
-    return source_mixing.mix_sources(docs).where("taken > 0")
+    """The documents in the mix, each with the ``repeats`` of its text and the ``part`` taken once more."""
+    return source_mixing.mixed_texts(docs)
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspan.llm.text import text_key, word_count, written
+from ledgerspan.llm.text import WORD, text_key, word_count, written
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -154,3 +154,18 @@ def mixing_plan(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
     """As ``mix_sources``, with only ``doc_id`` and ``source`` of the documents: texts are read once and not moved."""
     sizes = written(sized(docs, seed).select("doc_id", "source", "size", _ORDER), "mix-sizes")
     return mix_sized(sizes, sizes, **settings)
+
+
+def mixed_texts(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
+    """The documents in the mix, as ``mix_sources`` gives them, with what to read of each.
+
+    The mix consists of ``text`` as often as ``repeats`` says, which may be 0,
+    and of ``part`` once: the text's leading words that are taken beyond that,
+    or null. Each document stays one row.
+    """
+    mix = mix_sources(docs, seed, **settings).where("taken > 0")
+    repeats = F.floor(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("long")
+    rest = (F.col("taken") - F.col("repeats") * F.col("size")).cast("int")
+    spaced_words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    part = F.when(rest > 0, F.array_join(F.slice(spaced_words, F.lit(1), rest), ""))
+    return mix.withColumn("repeats", repeats).withColumn("part", part)
