@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CUT = "\uffff"
+
+
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
@@ -21,13 +24,13 @@ def split_fields(line: Column) -> Column:
     """Fields of a line, split on commas outside double quotes, quotes kept.
 
     Cut at the quotes, every second piece of a line lies inside quotes. Commas
-    in the other pieces become line breaks, which no line contains, and the
-    line is split there.
+    in the other pieces become a code point that stands for no character, and
+    the line is split there.
     """
     pieces = F.transform(
-        F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece)
+        F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_CUT))).otherwise(piece)
     )
-    return F.when(F.contains(line, F.lit('"')), F.split(F.array_join(pieces, '"'), "\n", -1)).otherwise(F.split(line, ",", -1))
+    return F.when(F.contains(line, F.lit('"')), F.split(F.array_join(pieces, '"'), _CUT, -1)).otherwise(F.split(line, ",", -1))
 
 
 def quote_count(line: Column) -> Column:
@@ -55,22 +58,22 @@ def parse_field(text: Column, sql_type: str) -> Column:
 
 def parse_long(text: Column, sql_type: str = "bigint") -> Column:
     """Optional minus and digits (leading zeros allowed), else null."""
-    return F.when(text.rlike(r"^-?\d+$"), text.try_cast(sql_type))
+    return F.when(text.rlike(r"^-?\d+\z"), text.try_cast(sql_type))
 
 
 def parse_amount(text: Column, sql_type: str = "decimal(28,6)") -> Column:
     """Optional minus, digits, optional point and up to six digits, else null."""
-    return F.when(text.rlike(r"^-?\d+(\.\d{0,6})?$"), F.regexp_replace(text, r"\.$", "").try_cast(sql_type))
+    return F.when(text.rlike(r"^-?\d+(\.\d{0,6})?\z"), F.regexp_replace(text, r"\.$", "").try_cast(sql_type))
 
 
 def csv_field(value: Column) -> Column:
     """One CSV field: empty for null, quoted only when it holds a comma, a quote,
-    or leading or trailing white space."""
+    a line break, or leading or trailing white space."""
     text = value.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return (
         F.when(text.isNull(), F.lit(""))
-        .when(text.rlike(r'[,"]|^\s|\s$'), quoted)
+        .when(text.rlike(r'[,"\r\n]|^\s|\s$'), quoted)
         .otherwise(text)
     )
 

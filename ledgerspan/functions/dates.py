@@ -65,6 +65,12 @@ def typed_month_index(value: Column) -> Column:
     return F.year(value) * 12 + F.month(value) - 1
 
 
+def label_month_index(label: Column) -> Column:
+    """Month index of a month label such as ``2019M03``, or null for any other text."""
+    year, month = F.substring(label, 1, 4).try_cast("int"), F.substring(label, 6, 2).try_cast("int")
+    return F.when(F.substring(label, 5, 1) == "M", year * 12 + month - 1)
+
+
 def quarter_of_month(month_index: Column) -> Column:
     """Quarter index of a month index."""
     return F.floor(month_index / 3).cast("int")

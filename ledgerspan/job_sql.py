@@ -548,6 +548,89 @@ REPORT_RERUN_AFTER_STOP = (
     "GROUP BY n.report_name"
 )
 
+_AS_OF_JULY = "(SELECT * FROM bal_ledger WHERE LOAD_TS <= TIMESTAMP '2019-07-01')"
+
+CHANGED_PERIOD_REFRESH = (
+    "SELECT * FROM (" + _all_report("mlabel", _AS_OF_JULY) + ") WHERE period IN (\n"
+    + _with(_labelled(_AS_OF_JULY))
+    + "\nSELECT COALESCE(mlabel, 'UNKNOWN') FROM labelled WHERE LOAD_TS > TIMESTAMP '2019-06-01')"
+)
+
+LEDGER_MONTH_STORE = _with(_labelled()) + """
+SELECT COALESCE(mlabel, 'UNKNOWN') AS period, strftime(LOAD_TS, '%YM%m') AS load_month, COUNT(*) AS row_count,
+       CAST(SUM(BAL_AMT) AS DECIMAL(38,6)) AS amount_sum
+FROM labelled GROUP BY 1, 2"""
+
+YEAR_TO_DATE_REPORTS = _with(_labelled()) + f"""
+, months AS (SELECT DISTINCT mlabel AS period FROM labelled WHERE d IS NOT NULL),
+counted AS (
+    SELECT m.period, l.*, left(l.mlabel, 4) = left(m.period, 4) AS this_year
+    FROM months m JOIN labelled l ON right(l.mlabel, 2) <= right(m.period, 2)
+         AND CAST(left(m.period, 4) AS INTEGER) - CAST(left(l.mlabel, 4) AS INTEGER) IN (0, 1)
+)
+SELECT period, {_KEYS}, CAST(round_even(SUM(BAL_AMT) FILTER (mlabel = period), 2) AS VARCHAR) AS month_total,
+       CAST(round_even(SUM(BAL_AMT) FILTER (this_year), 2) AS VARCHAR) AS year_total,
+       CAST(round_even(SUM(BAL_AMT) FILTER (NOT this_year), 2) AS VARCHAR) AS prior_year_total
+FROM counted GROUP BY period, {_KEYS}"""
+
+OPEN_BALANCE_ORIGINS = _with(_labelled()) + f"""
+, balances AS (
+    SELECT {_KEYS}, SUM(BAL_AMT) AS balance FROM labelled WHERE mlabel <= '2019M06' GROUP BY {_KEYS} HAVING SUM(BAL_AMT) <> 0
+),
+parts AS (
+    SELECT b.*, l.mlabel AS period, SUM(abs(l.BAL_AMT)) AS part
+    FROM balances b JOIN labelled l ON l.mlabel <= '2019M06' AND sign(l.BAL_AMT) = sign(b.balance)
+         AND l.TRX_ISO_CNTRY_CD IS NOT DISTINCT FROM b.TRX_ISO_CNTRY_CD
+         AND l.DIST_ID IS NOT DISTINCT FROM b.DIST_ID AND l.BAL_TYPE_ID IS NOT DISTINCT FROM b.BAL_TYPE_ID
+    GROUP BY ALL
+),
+stacked AS (SELECT *, SUM(part) OVER (PARTITION BY {_KEYS} ORDER BY period DESC) AS through FROM parts)
+SELECT {_KEYS}, period,
+       CAST(sign(balance) * (least(through, abs(balance)) - (through - part)) AS DECIMAL(38,6)) AS open_amount,
+       CAST(balance AS DECIMAL(38,6)) AS balance
+FROM stacked WHERE through - part < abs(balance)"""
+
+LEDGER_EXTRACT_RECONCILIATION = _with(_CSV) + "," + _labelled() + "," + _labelled("ready_rows").replace("dated", "ready_dated").replace(
+    "labelled AS", "ready_labelled AS"
+) + f""",
+sides AS (
+    SELECT COALESCE(mlabel, 'UNKNOWN') AS period, {_KEYS}, BAL_AMT AS l, NULL AS e, TRUE AS ledger FROM labelled
+    UNION ALL SELECT COALESCE(mlabel, 'UNKNOWN'), {_KEYS}, NULL, BAL_AMT, FALSE FROM ready_labelled
+)
+SELECT period, {_KEYS}, COUNT(*) FILTER (ledger) AS ledger_rows, COUNT(*) FILTER (NOT ledger) AS extract_rows,
+       CAST(SUM(l) AS DECIMAL(38,6)) AS ledger_sum, CAST(SUM(e) AS DECIMAL(38,6)) AS extract_sum,
+       CAST(COALESCE(SUM(l), 0) - COALESCE(SUM(e), 0) AS DECIMAL(38,6)) AS difference
+FROM sides GROUP BY period, {_KEYS}
+HAVING ledger_rows <> extract_rows OR ledger_sum IS DISTINCT FROM extract_sum"""
+
+REPORT_SOURCE_FILES = _with(_CSV) + "," + _labelled("ready_rows") + f""",
+groups AS (
+    SELECT COALESCE(mlabel, 'UNKNOWN') AS period, {_KEYS}, COUNT(DISTINCT file_id) AS files, MIN(file_id) AS file_id
+    FROM labelled GROUP BY ALL
+),
+sole AS (SELECT period, file_id, COUNT(*) AS sole_groups FROM groups WHERE files = 1 GROUP BY ALL),
+sums AS (
+    SELECT COALESCE(mlabel, 'UNKNOWN') AS period, file_id, COUNT(*) AS row_count, SUM(BAL_AMT) AS amount_sum
+    FROM labelled GROUP BY ALL
+)
+SELECT period, file_id, path, row_count, CAST(amount_sum AS DECIMAL(38,6)) AS amount_sum, COALESCE(sole_groups, 0) AS sole_groups
+FROM sums JOIN ledger_files USING (file_id) LEFT JOIN sole USING (period, file_id)"""
+
+INFERRED_EXTRACT_SCHEMA = _with(_CSV) + r""",
+cells AS (
+    SELECT r.file_id, unnest(d.names) AS column_name, unnest(r.v) AS value
+    FROM raw r JOIN data d USING (file_id, line_no) WHERE r.file_id IN (SELECT file_id FROM ready)
+    UNION ALL SELECT file_id, unnest(names), NULL FROM hdr WHERE file_id IN (SELECT file_id FROM ready)
+),
+judged AS (SELECT *, regexp_full_match(value, '-?[0-9]+(\.[0-9]*)?') AS number FROM cells)
+SELECT column_name,
+       CASE WHEN COUNT(value) = 0 OR BOOL_OR(NOT number) THEN 'string'
+            WHEN BOOL_OR(contains(value, '.') OR TRY_CAST(value AS BIGINT) IS NULL) FILTER (value IS NOT NULL) THEN 'decimal'
+            WHEN BOOL_OR(TRY_CAST(value AS INTEGER) IS NULL) FILTER (value IS NOT NULL) THEN 'bigint' ELSE 'int' END AS type,
+       COUNT(DISTINCT file_id) AS file_count, COUNT(value) AS value_count, COUNT(*) FILTER (NOT number) AS misfit_count,
+       MIN(value) FILTER (NOT number) AS first_misfit
+FROM judged GROUP BY column_name"""
+
 # Name of each job -> its reference SQL.
 REFERENCE_SQL = {
     "strip_time_of_day": STRIP_TIME_OF_DAY,
@@ -596,6 +679,13 @@ REFERENCE_SQL = {
     "repeated_deliveries": REPEATED_DELIVERIES,
     "extracts_to_report_files": EXTRACTS_TO_REPORT_FILES,
     "report_csv_file": REPORT_CSV_FILE,
+    "year_to_date_reports": YEAR_TO_DATE_REPORTS,
+    "open_balance_origins": OPEN_BALANCE_ORIGINS,
+    "ledger_extract_reconciliation": LEDGER_EXTRACT_RECONCILIATION,
+    "inferred_extract_schema": INFERRED_EXTRACT_SCHEMA,
+    "report_source_files": REPORT_SOURCE_FILES,
+    "changed_period_refresh": CHANGED_PERIOD_REFRESH,
+    "ledger_month_store": LEDGER_MONTH_STORE,
     "ledger_table_load": READY_LEDGER_ROWS,
     "ledger_stream_all_months": ALL_MONTHS_REPORT,
     "ready_files_stream_reports": READY_FILE_REPORTS,

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from ledgerspan.columns import DIST, GROUP_KEYS, MONTH, PERIOD, QUARTER, TOTAL
 from ledgerspan.functions.money import total_text
 from ledgerspan.operators import calendar, extracts, filters, periods, reports, requests, totals
-from ledgerspan.plans import landing
+from ledgerspan.plans import extract_index, landing
 from ledgerspan.plans.runs import run_requests, write_mode_reports
 from ledgerspan.sinks.report_files import read_report_file, read_report_folders, read_report_rows, write_reports
-from ledgerspan.sources import csv_lines
+from ledgerspan.sources import csv_lines, extract_types
 from ledgerspan.sources import landing as landing_src
 
 _log = logging.getLogger(__name__)
@@ -99,6 +99,22 @@ def repeated_deliveries(spark, tables_dir):
     return extracts.repeated_deliveries(_listing(spark, tables_dir), _lines(spark, tables_dir))
 
 
+def inferred_extract_schema(spark, tables_dir):
+    """The type of every column over all ready extracts."""
+    ready = csv_lines.lines_of_files(_lines(spark, tables_dir), landing_src.ready_files(_listing(spark, tables_dir)))
+    return extract_types.inferred_types(ready)
+
+
+def report_source_files(spark, tables_dir):
+    """The ready extracts that feed each monthly report."""
+    return extract_index.source_files(ready_ledger_rows(spark, tables_dir), _listing(spark, tables_dir))
+
+
+def ledger_extract_reconciliation(spark, tables_dir):
+    """Monthly balances on which the ledger and the ready extracts disagree."""
+    return reports.ledger_differences(_ledger(spark, tables_dir), ready_ledger_rows(spark, tables_dir))
+
+
 def csv_header_check(spark, tables_dir):
     return csv_lines.header_check(_listing(spark, tables_dir), _lines(spark, tables_dir))
 
@@ -293,6 +309,14 @@ def balance_rollforward(spark, tables_dir):
     return reports.balance_rollforward(_ledger(spark, tables_dir))
 
 
+def year_to_date_reports(spark, tables_dir):
+    return reports.year_to_date(_ledger(spark, tables_dir))
+
+
+def open_balance_origins(spark, tables_dir, as_of=_dt.date(2019, 7, 1)):
+    return reports.open_balance_origins(_ledger(spark, tables_dir), as_of)
+
+
 def double_loaded_postings(spark, tables_dir):
     return reports.double_loaded_postings(_ledger(spark, tables_dir))
 

@@ -1,38 +1,29 @@
 """Period filters over ledger rows.
 
-Periods are compared as month indexes, so a filter is a range predicate on one
-integer column computed from the date text. Undated rows have a null index and
-never pass.
+Date texts are compared as month indexes, so a filter is a range predicate on one
+integer computed from the text; date columns are compared with dates. Undated
+rows never pass.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerspan.columns import TRX_DT
 from ledgerspan.functions.dates import label_month_span
-from ledgerspan.operators.periods import with_month_index
-
-_IDX = "__month_index"
-
-
-def _filter_months(ledger: DataFrame, first: int | None, last: int, date_col: str) -> DataFrame:
-    idx = F.col(_IDX)
-    cond = idx <= last if first is None else idx.between(first, last)
-    return with_month_index(ledger, date_col, _IDX).where(cond).drop(_IDX)
+from ledgerspan.operators.periods import rows_in_months
 
 
 def single_period(ledger: DataFrame, period: str, date_col: str = TRX_DT) -> DataFrame:
     """Rows dated within one month or quarter, e.g. ``2018M04`` or ``2018Q1``."""
     _, first, last = label_month_span(period)
-    return _filter_months(ledger, first, last, date_col)
+    return rows_in_months(ledger, first, last, date_col)
 
 
 def upto_period(ledger: DataFrame, period: str, date_col: str = TRX_DT) -> DataFrame:
     """Rows dated on or before the last day of a month or quarter, no lower bound."""
     _, _, last = label_month_span(period)
-    return _filter_months(ledger, None, last, date_col)
+    return rows_in_months(ledger, None, last, date_col)
 
 
 def period_span(ledger: DataFrame, first: str, last: str, date_col: str = TRX_DT) -> DataFrame:
@@ -43,4 +34,4 @@ def period_span(ledger: DataFrame, first: str, last: str, date_col: str = TRX_DT
         raise ValueError(f"span ends have different units: {first!r}, {last!r}")
     if lo > hi:
         raise ValueError(f"span is reversed: {first!r} after {last!r}")
-    return _filter_months(ledger, lo, hi, date_col)
+    return rows_in_months(ledger, lo, hi, date_col)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspan.columns import MONTH, MONTH_INDEX, QUARTER, TRX_DT, TRX_ID, UNKNOWN
+from ledgerspan.columns import MONTH, MONTH_INDEX, PERIOD, QUARTER, TRX_DT, TRX_ID, UNKNOWN
 from ledgerspan.functions.dates import (
+    label_month_index,
     month_label,
     quarter_label,
     quarter_of_month,
@@ -21,14 +24,35 @@ def with_month_index(df: DataFrame, date_col: str = TRX_DT, name: str = MONTH_IN
     """Add the month index of each row's transaction date (null when undated).
 
     Text dates are parsed as ``M/d/yyyy``; date and timestamp columns are used
-    directly.
+    directly. A column named ``period`` holds month labels, as in the month
+    store, so filters on the index choose its partitions.
     """
-    dtype = df.schema[date_col].dataType
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+    if date_col == PERIOD:
+        return df.withColumn(name, label_month_index(F.col(date_col)))
+    if _is_date(df, date_col):
         return df.withColumn(name, typed_month_index(F.col(date_col)))
     return df.withColumn(name, text_month_index(F.col(date_col)))
 
 
+def _is_date(df: DataFrame, date_col: str) -> bool:
+    return isinstance(df.schema[date_col].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
+def rows_in_months(df: DataFrame, first: int | None, last: int, date_col: str = TRX_DT) -> DataFrame:
+    """Rows dated from month index ``first`` (no lower bound if null) through ``last``.
+
+    A date or timestamp column is compared with the first days of months, so a
+    file scan can skip what lies outside.
+    """
+    if _is_date(df, date_col):
+        day = lambda month: F.lit(dt.date(month // 12, month % 12 + 1, 1)).cast(df.schema[date_col].dataType)
+        within = F.col(date_col) < day(last + 1)
+        return df.where(within if first is None else within & (F.col(date_col) >= day(first)))
+    index = F.col("__month_index")
+    within = index <= last if first is None else index.between(first, last)
+    return with_month_index(df, date_col, "__month_index").where(within).drop("__month_index")
+
+
 def strip_time_of_day(ledger: DataFrame) -> DataFrame:
     """TRX_ID, TRX_DT and the date part of TRX_DT (``day_text``) for every row."""
     return ledger.select(TRX_ID, TRX_DT, strip_time(F.col(TRX_DT)).alias("day_text"))

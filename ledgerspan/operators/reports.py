@@ -45,7 +45,7 @@ from ledgerspan.functions.dates import (
 )
 from ledgerspan.functions.money import total_text
 from ledgerspan.operators.calendar import report_calendar
-from ledgerspan.operators.periods import with_month_index
+from ledgerspan.operators.periods import rows_in_months, with_month_index
 from ledgerspan.operators.totals import (
     AMOUNT_COUNT,
     AMOUNT_SUM,
@@ -58,8 +58,10 @@ from ledgerspan.operators.totals import (
 )
 
 _PIDX = "__period_index"
-# Join key of undated partials in span reports: below every month index.
-_NO_MONTH = -(2**31)
+# Running totals of a group: its amount, and in how many months it has amounts and rows.
+_PARTS = (AMOUNT_SUM, AMOUNT_COUNT, ROW_COUNT)
+# Place of undated partials in running totals: beyond every month index.
+_NO_MONTH = 2**31 - 1
 
 
 def _check_freq(freq: str) -> str:
@@ -92,11 +94,8 @@ def _period_index(freq: str):
 
 
 def _single_report(ledger: DataFrame, label: str, first: int | None, last: int, date_col: str) -> DataFrame:
-    idx = F.col(MONTH_INDEX)
-    cond = idx <= last if first is None else idx.between(first, last)
     totals = (
-        with_month_index(ledger, date_col)
-        .where(cond)
+        rows_in_months(ledger, first, last, date_col)
         .groupBy(*GROUP_KEYS)
         .agg(*amount_aggregates())
         .withColumn(PERIOD, F.lit(label))
@@ -157,32 +156,48 @@ def span_totals(partials: DataFrame, entries: DataFrame, entry_cols: list[str])
     (inclusive month indexes); a null ``first_month`` means no lower bound.
     Entries may overlap: a month counts in every entry that covers it.
 
-    Each entry is expanded to the months it covers and joined to the partials
-    on the month index, an equi-join; adaptive execution broadcasts the
-    calendar when its measured size is small and otherwise shuffles both
-    sides on the month (splitting a skewed month). Months before the earliest
-    start of any entry are folded into one sentinel month that only the
-    open-ended entries cover, so an open-ended entry expands to a bounded
-    number of months whatever the data's history. The earliest start is a
-    scalar subquery over the calendar, so building the plan runs no job.
+    A span's total is the running total through its last month less that before
+    its first, so an entry costs the same however long it is. The months at
+    which any entry needs a running total are found once. Each group gives one
+    row for each of them, even if it has no rows in that month itself, and the
+    entries join those rows on the month. The months come from a scalar subquery,
+    so building the plan runs no job.
     """
-    first, last = F.col("first_month"), F.col("last_month")
-    floor = entries.agg(F.min(F.coalesce(first, last))).scalar()
-    sentinel = F.coalesce(floor, F.lit(0)) - 1
-    months = entries.select(
-        *entry_cols,
-        F.explode(F.sequence(F.coalesce(first, sentinel), last)).alias("__month"),
+    bounds = entries.select(F.explode(F.array("last_month", F.col("first_month") - 1)).alias("b"))
+    # Sorted months, and how many of them lie before each month from the first one on.
+    wanted = bounds.agg(F.sort_array(F.collect_set("b")).alias("at")).select(
+        F.struct(
+            "at",
+            F.transform(
+                F.sequence(F.array_min("at"), F.array_max("at") + 1), lambda m: F.size(F.filter("at", lambda b: b < m))
+            ).alias("before"),
+        )
+    ).scalar()
+    # Undated partials come last in their group, beyond every bound. They are not filtered out:
+    # branches of a run that share these partials could then no longer reuse one ledger scan.
+    month = F.coalesce(F.col(MONTH_INDEX), F.lit(_NO_MONTH))
+    order = Window.partitionBy(*GROUP_KEYS).orderBy("__month")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = partials.withColumn("__month", month).select(
+        *GROUP_KEYS,
+        F.sum(AMOUNT_SUM).over(so_far).alias(AMOUNT_SUM),
+        F.count(AMOUNT_SUM).over(so_far).alias(AMOUNT_COUNT),
+        F.count(F.lit(1)).over(so_far).alias(ROW_COUNT),
+        "__month",
+        F.coalesce(F.lead("__month").over(order), F.lit(_NO_MONTH)).alias("__next"),
     )
-    # Undated partials get a key no entry covers (entries start at year 0 or
-    # later, so the sentinel is at least -1). A null key would let the optimizer
-    # push a not-null filter below the partial aggregate, and the branches of a
-    # run that share these partials could then no longer reuse one ledger scan.
-    idx = F.col(MONTH_INDEX)
-    keyed = partials.withColumn(
-        "__month", F.when(idx.isNotNull(), F.greatest(idx, sentinel)).otherwise(F.lit(_NO_MONTH))
+    first, last = F.array_min(wanted["at"]), F.array_max(wanted["at"])
+    place = lambda m: wanted["before"][F.greatest(F.least(F.col(m), last + 1), first) - first]
+    at_bounds = running.select(
+        *GROUP_KEYS, *_PARTS, F.explode(F.slice(wanted["at"], place("__month") + 1, place("__next") - place("__month"))).alias("__bound")
+    )
+    end = F.posexplode(F.array("last_month", F.col("first_month") - 1)).alias("__less", "__bound")
+    signed = at_bounds.join(entries.select(*entry_cols, end), "__bound")
+    sums = signed.groupBy(*entry_cols, *GROUP_KEYS).agg(
+        *[F.sum(F.when(F.col("__less") == 1, -F.col(c)).otherwise(F.col(c))).cast(signed.schema[c].dataType).alias(c) for c in _PARTS]
     )
-    joined = keyed.join(months, "__month")
-    return joined.groupBy(*entry_cols, *GROUP_KEYS).agg(*merge_aggregates())
+    total = F.when(F.col(AMOUNT_COUNT) > 0, F.col(AMOUNT_SUM)).alias(AMOUNT_SUM)
+    return sums.where(F.col(ROW_COUNT) > 0).select(*entry_cols, *GROUP_KEYS, total)
 
 
 def range_entries(spark: SparkSession, expr: str) -> DataFrame:
@@ -364,6 +379,81 @@ def balance_rollforward(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
     return closing.select(month_label(F.col(MONTH_INDEX)).alias(PERIOD), *GROUP_KEYS, opening, "movement", "closing")
 
 
+def year_to_date(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """For every month with dated rows, each balance's movement of the month, the year to date and the same months a year before.
+
+    A month's sum counts for its own month, for the rest of its year and for the same months of
+    the next. It is added to those reports straight from the monthly sums, so a
+    group of many years costs no more per month than one of a single year.
+    """
+    idx = F.col(MONTH_INDEX)
+    sums = monthly_partials(ledger, date_col).where(idx.isNotNull()).select(MONTH_INDEX, *GROUP_KEYS, AMOUNT_SUM)
+    # At most one row for each month of the calendar.
+    present = sums.select(F.col(MONTH_INDEX).alias("report")).distinct()
+    rest_of_year = F.sequence(idx, idx - idx % 12 + 11)
+    counted = sums.select(
+        "*", F.explode(F.concat(rest_of_year, F.transform(rest_of_year, lambda m: m + 12))).alias("report")
+    ).join(F.broadcast(present), "report")
+    this_year = F.floor(F.col("report") / 12) == F.floor(idx / 12)
+    total = lambda kept: total_text(F.sum(F.when(kept, F.col(AMOUNT_SUM))).cast(SUM_TYPE))
+    return counted.groupBy("report", *GROUP_KEYS).agg(
+        total(F.col("report") == idx).alias("month_total"), total(this_year).alias("year_total"), total(~this_year).alias("prior_year_total")
+    ).select(month_label(F.col("report")).alias(PERIOD), *GROUP_KEYS, "month_total", "year_total", "prior_year_total")
+
+
+def open_balance_origins(ledger: DataFrame, as_of: _dt.date, date_col: str = TRX_DT) -> DataFrame:
+    """The months from which each open balance stems, the oldest amounts being settled first.
+
+    ``balance`` is the cumulative total through the last closed month before
+    ``as_of``. It consists of the newest amounts of its own sign; the month that
+    reaches it gives only what is missing. The window holds one group's monthly sums.
+    """
+    _, _, last = last_closed(MONTH, as_of)
+    idx, amount, balance = F.col(MONTH_INDEX), F.col(AMOUNT), F.col("balance")
+    group = Window.partitionBy(*GROUP_KEYS)
+    monthly = (
+        with_month_index(ledger, date_col)
+        .where(idx <= last)
+        .groupBy(MONTH_INDEX, *GROUP_KEYS)
+        .agg(*[F.coalesce(F.sum(F.when(side, amount)), F.lit(0)).cast(SUM_TYPE).alias(n) for n, side in (("up", amount > 0), ("down", amount < 0))])
+        .withColumn("balance", F.sum(F.col("up") + F.col("down")).over(group).cast(SUM_TYPE))
+        .withColumn("part", F.when(balance > 0, F.col("up")).otherwise(-F.col("down")))
+    )
+    newer = group.orderBy(idx.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.abs(balance) - F.coalesce(F.sum("part").over(newer), F.lit(0))
+    open_part = monthly.withColumn("open", F.greatest(F.least("part", missing), F.lit(0))).where((F.col("open") > 0) & (balance != 0))
+    return open_part.select(
+        *GROUP_KEYS, month_label(idx).alias(PERIOD), (F.col("open") * F.signum("balance").cast("int")).cast(SUM_TYPE).alias("open_amount"), "balance"
+    )
+
+
+def ledger_differences(ledger: DataFrame, extracts: DataFrame, date_col: str = TRX_DT) -> DataFrame:
+    """Monthly balances on which the ledger and the extracts differ in rows or amount, those that one side lacks included.
+
+    Both sides are summed on their own and then together, so a null key meets a null key without a join.
+    """
+    sides = []
+    for side, rows in (("ledger", ledger), ("extract", extracts)):
+        sums = monthly_partials(rows, date_col).select(MONTH_INDEX, *GROUP_KEYS, ROW_COUNT, AMOUNT_SUM)
+        sides.append(sums.withColumn("side", F.lit(side)))
+    of = lambda side, column: F.when(F.col("side") == side, F.col(column))
+    both = sides[0].unionByName(sides[1]).groupBy(MONTH_INDEX, *GROUP_KEYS).agg(
+        *[F.coalesce(F.sum(of(side, ROW_COUNT)), F.lit(0)).alias(f"{side}_rows") for side in ("ledger", "extract")],
+        *[F.sum(of(side, AMOUNT_SUM)).cast(SUM_TYPE).alias(f"{side}_sum") for side in ("ledger", "extract")],
+    )
+    same = (F.col("ledger_rows") == F.col("extract_rows")) & F.col("ledger_sum").eqNullSafe(F.col("extract_sum"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return both.where(~same).select(
+        F.coalesce(month_label(F.col(MONTH_INDEX)), F.lit(UNKNOWN)).alias(PERIOD),
+        *GROUP_KEYS,
+        "ledger_rows",
+        "extract_rows",
+        "ledger_sum",
+        "extract_sum",
+        (zero("ledger_sum") - zero("extract_sum")).cast(SUM_TYPE).alias("difference"),
+    )
+
+
 def double_loaded_postings(ledger: DataFrame, date_col: str = TRX_DT) -> DataFrame:
     """Monthly report rows that count a posting more than once, as reported and as corrected.
 
