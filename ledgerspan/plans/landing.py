@@ -89,6 +89,11 @@ def _register(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}-loaded-files"
 
 
+def register_files(files: DataFrame, table_dir: str) -> None:
+    """Add files to the register beside the table."""
+    files.select("file_id").write.mode("append").parquet(_register(table_dir))
+
+
 def read_ledger_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ledger table's rows (committed files only)."""
     fs, path = _fs(spark, table_dir)
@@ -153,7 +158,7 @@ def load_ledger_table(
                 .partitionBy("file_id")
                 .parquet(table_dir)
             )
-            batch.select("file_id").write.mode("append").parquet(_register(table_dir))
+            register_files(batch, table_dir)
         finally:
             classified.unpersist()
         if on_batch is not None:

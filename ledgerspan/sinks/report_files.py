@@ -21,12 +21,13 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspan.columns import GROUP_KEYS, LEDGER_TYPES, REPORT_ORDER, TOTAL
 from ledgerspan.functions.csvtext import csv_line, split_fields, unquote
-from ledgerspan.sources.files import normalized_path, with_line_numbers
+from ledgerspan.sources.files import with_line_numbers
+from ledgerspan.sources.records import read_records
 
 FILE_COLUMNS = (*GROUP_KEYS, TOTAL)
 HEADER = ",".join(FILE_COLUMNS)
@@ -162,32 +163,36 @@ def publish(
     return published
 
 
+def _report_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(report_name, line_no, line): the records of report files, line breaks in quoted text included."""
+    return read_records(spark, paths).select(F.element_at(F.split("path", "/"), -2).alias("report_name"), "line_no", "line")
+
+
 def read_report_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     """(report_name, row_count, header) of every report folder under ``out_dir``; ``header`` is the file's first line."""
     pattern = f"{out_dir.rstrip('/')}/*/{DATA_FILE}"
     fs, _ = _fs(spark, out_dir)
-    jvm = spark.sparkContext._jvm
-    if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)):
+    if not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)):
         return spark.createDataFrame([], "report_name string, row_count bigint, header string")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    text = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("f"), "value", place.alias("place"))
-    folder = F.url_decode(F.replace(F.regexp_extract("f", r"/([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
-    return text.groupBy(folder.alias("report_name")).agg(
-        (F.count(F.lit(1)) - 1).alias("row_count"), F.min_by("value", "place").alias("header")
+    return _report_records(spark, [pattern]).groupBy("report_name").agg(
+        (F.count(F.lit(1)) - 1).alias("row_count"), F.min_by("line", "line_no").alias("header")
     )
 
 
 def read_report_rows(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
-    """Data rows of the named reports as their files hold them: report_name, file_row (from 1) and the file's columns."""
+    """Data rows of the named reports as their files hold them: report_name, file_row (from 1) and the file's columns.
+
+    Rows are numbered report by report, as a report's single file is written by one task too.
+    """
     if not names:
         types = ", ".join(f"{c} {LEDGER_TYPES.get(c, 'string')}" for c in FILE_COLUMNS)
         return spark.createDataFrame([], f"report_name string, file_row bigint, {types}")
-    text = spark.read.option("lineSep", "\n").text([f"{out_dir.rstrip('/')}/{name}/{DATA_FILE}" for name in names])
-    lines = with_line_numbers(text.select(normalized_path(F.col("_metadata.file_path")).alias("path"), "value"))
-    fields = lines.where("line_no > 1").select("path", "line_no", split_fields(F.col("value")).alias("fields"))
+    records = _report_records(spark, [f"{out_dir.rstrip('/')}/{name}/{DATA_FILE}" for name in names]).where("line_no > 1")
+    row = F.row_number().over(Window.partitionBy("report_name").orderBy("line_no")).cast("bigint")
+    fields = records.select("report_name", row.alias("file_row"), split_fields(F.col("line")).alias("fields"))
     return fields.select(
-        F.element_at(F.split("path", "/"), -2).alias("report_name"),
-        (F.col("line_no") - 1).cast("bigint").alias("file_row"),
+        "report_name",
+        "file_row",
         *[unquote(F.col("fields")[i]).cast(LEDGER_TYPES.get(c, "string")).alias(c) for i, c in enumerate(FILE_COLUMNS)],
     )
 
