@@ -7,8 +7,8 @@ way cost a little. One linear scan (Kadane's) finds the contiguous run of
 blocks with the highest sum. Blocks inside it with a high penalty of their own,
 such as an advert in the middle of an article, are left out.
 
-Only telling tags have penalties: elements and names commonly used for menus,
-adverts, notices, forms and comments, and tags with a class or id name that
+Only telling tags have penalties: elements and whole class or id names commonly
+used for menus, adverts, notices, forms and comments, and tags with a name that
 holds no content on any labelled page. Labelled pages mark their own content
 with ``article`` or ``main`` elements; at most ``sample`` different pages, in
 hash order of id and address, are used for this. Plain containers and lists are
@@ -31,6 +31,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,23 +49,24 @@ _PIECE = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-#: Class names that say what else the page has, such as ``has-sidebar``.
-_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
-
 _CONTENT = {"article", "main"}
 _CONTAINERS = _CONTENT | set(
     "body div section nav header footer aside form ul ol dl table blockquote figure fieldset details dialog menu".split()
 )
 _BLOCKS = _CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody caption figcaption pre hr address summary center".split())
-#: Elements and names that commonly hold what is not the article.
-_OUTSIDE = set(
-    "nav footer aside form fieldset menu dialog button label ad ads advert advertisement banner sponsor sponsored promo "
+#: Elements, and parts of class and id names, that commonly hold what is not the article; and parts that say nothing.
+_OUTSIDE = set("nav footer aside form fieldset menu dialog button label".split())
+_OUTSIDE_NAMES = set(
+    "nav footer aside form menu button ad ads advert advertisement banner sponsor sponsored promo "
     "cookie cookies consent notice notices alert popup modal newsletter subscribe signup login search sidebar widget "
-    "breadcrumb breadcrumbs menu navbar navigation toolbar pagination share sharing social related recommended comment "
+    "breadcrumb breadcrumbs navbar navigation toolbar pagination share sharing social related recommended comment "
     "comments discussion replies respond disqus copyright legal disclaimer".split()
 )
+_NEUTRAL_NAMES = set("bar box container inner list left right site top bottom wrap wrapper".split())
 #: Pages on which a name must hold no content to be as likely telling as not; the largest loss of one block; the cost of a tag.
 _FEW, _MOST, _TAG = 10, 25, 0.1
+#: A name with more than so many times the words that are left belongs to the page.
+_LEFT = 10
 
 
 @dataclass
@@ -73,6 +75,7 @@ class Block:
 
     ``marked`` is the number of the content element around it, 0 for none;
     ``around`` are the tags outside that element, ``within`` its own and those inside.
+    ``above_header`` are the tags around the ``header`` that it is in, if any.
     """
 
     text: str
@@ -81,6 +84,7 @@ class Block:
     within: frozenset[str]
     marked: int
     passed: int
+    above_header: frozenset[str] | None = None
     words: int = field(init=False)
 
     def __post_init__(self) -> None:
@@ -90,7 +94,7 @@ class Block:
 def _names(tag: str, attributes: str) -> frozenset[str]:
     """The tag, its class and id names, and both together; the names of ``body`` describe the page, not a part of it."""
     found = " ".join("".join(groups) for groups in _NAMES.findall(attributes)) if attributes and tag != "body" else ""
-    names = [name for name in re.split(r"[^a-z0-9]+", _ABOUT_OTHERS.sub(" ", found.lower())) if name]
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", found).lower().split()
     return frozenset([tag, *("." + name for name in names), *(f"{tag}.{name}" for name in names)])
 
 
@@ -109,7 +113,9 @@ def page_blocks(page: str | None) -> list[Block]:
             sets = [names for _, names in open_elements] + [leaf]
             mark = next((i for i, (name, _) in enumerate(open_elements) if name in _CONTENT), len(sets))
             around, within = (frozenset().union(*part) for part in (sets[:mark], sets[mark:]))
-            blocks.append(Block(text, links, around, within, contents if within else 0, passed))
+            header = next((i for i, (name, _) in enumerate(open_elements) if name == "header"), None)
+            above = None if header is None else frozenset().union(*sets[:header])
+            blocks.append(Block(text, links, around, within, contents if within else 0, passed, above))
             passed = 0
         parts, links = [], 0
 
@@ -141,8 +147,36 @@ def page_blocks(page: str | None) -> list[Block]:
     return blocks
 
 
+@lru_cache(10_000)
+def _tells(tag: str) -> bool:
+    """Whether a tag or name says that it holds no article. All parts of a name have to: ``share-bar`` does, ``share-price`` does not."""
+    if not tag.startswith("."):
+        return tag in _OUTSIDE
+    parts = {part for part in re.split(r"[^a-z]+", tag) if len(part) > 1}
+    return bool(parts & _OUTSIDE_NAMES) and parts <= _OUTSIDE_NAMES | _NEUTRAL_NAMES
+
+
 def _telling(tags: frozenset[str]) -> frozenset[str]:
-    return frozenset(tag for tag in tags if tag.removeprefix(".") in _OUTSIDE)
+    return frozenset(filter(_tells, tags))
+
+
+def _told(blocks: list[Block]) -> list[float]:
+    """1 for blocks that a telling element or name is around, else 0.
+
+    A name that would leave next to nothing of a page belongs to the page itself and does not count.
+    """
+    wrappers = _wrappers(blocks)
+    tells = [set(_telling((block.around - wrappers) | block.within)) for block in blocks]
+    while True:
+        left, held = 0, Counter()
+        for block, tags in zip(blocks, tells):
+            left += 0 if tags else block.words
+            held.update({tag: block.words for tag in tags if tag.startswith(".")})
+        name, words = max(held.items(), key=lambda item: (item[1], item[0]), default=("", 0))
+        if words <= _LEFT * left:
+            return [float(bool(tags)) for tags in tells]
+        for tags in tells:
+            tags.discard(name)
 
 
 def _wrappers(blocks: list[Block]) -> frozenset[str]:
@@ -173,7 +207,7 @@ def tag_tallies(page: str | None) -> tuple[Counter, Counter]:
 
 
 def learn_penalties(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """Penalties from 0 to 1 of telling tags and names, of tags with names never seen to hold content, and of links."""
+    """Penalties from 0 to 1 of tags with names never seen to hold content, and of links."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,7 +225,7 @@ def learn_penalties(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     sampled = keyed.join(F.broadcast(chosen), "key").select("html")
     tallies = sampled.mapInPandas(tally, "tag string, inside long, outside long")
     counted = tallies.groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
-    penalties = {name: 1.0 for name in _OUTSIDE} | {"." + name: 1.0 for name in _OUTSIDE}
+    penalties = {}
     for tag, inside, outside in counted.collect():
         if tag == "a":
             penalties[tag] = outside / (inside + outside + 1)
@@ -206,8 +240,7 @@ def _block_penalties(blocks: list[Block], penalties: dict[str, float]) -> list[f
     def worst(tags: frozenset[str]) -> float:
         return max((penalties.get(tag, 0.0) for tag in tags), default=0.0)
 
-    wrappers = _wrappers(blocks)
-    told = [worst(_telling((block.around - wrappers) | block.within)) for block in blocks]
+    told = _told(blocks)
     rest = [block for block, penalty in zip(blocks, told) if penalty <= 0.5]
     words, marked = sum(block.words for block in rest), Counter()
     for block in rest:
@@ -215,25 +248,35 @@ def _block_penalties(blocks: list[Block], penalties: dict[str, float]) -> list[f
     if 2 * max(marked.values(), default=0) > words:
         return [penalty if block.marked else 1.0 for block, penalty in zip(blocks, told)]
 
+    # A header whose surroundings are those of the whole page is the page's own.
+    whole_page = frozenset.intersection(*(block.around for block in blocks)) if blocks else frozenset()
+    told = [1.0 if block.above_header is not None and block.above_header <= whole_page else penalty for block, penalty in zip(blocks, told)]
     learned = [0.0 if block.marked else worst(frozenset(tag for tag in block.around if "." in tag[1:])) for block in blocks]
     taken = sum(block.words for block, one, other in zip(blocks, told, learned) if one <= 0.5 < other)
     return told if 2 * taken > words else [max(pair) for pair in zip(told, learned)]
 
 
-def main_blocks(blocks: list[Block], penalties: dict[str, float]) -> list[Block]:
-    """The blocks of the best-scoring contiguous region, without those whose tags have a high penalty."""
+def best_region(blocks: list[Block], penalties: dict[str, float], worst: list[float]) -> tuple[int, int]:
+    """First and end of the contiguous region with the highest score; (0, 0) if none is positive."""
     best, total, first, region = 0.0, 0.0, 0, (0, 0)
-    worst = _block_penalties(blocks, penalties)
     for i, block in enumerate(blocks):
         # Marked content goes on after an advert in it, and may consist of links.
         linked = 0.0 if block.marked else penalties.get("a", 0.5) * block.links / block.words
         score = max(0.0 if block.marked else -_MOST, block.words * (1 - 2 * max(worst[i], linked)))
+        total -= _TAG * block.passed if not block.marked else 0
         if total <= 0:
             total, first = 0.0, i
-        total += score - (_TAG * block.passed if total > 0 and not block.marked else 0)
+        total += score
         if total > best:
             best, region = total, (first, i + 1)
-    return [block for block, penalty in zip(blocks[slice(*region)], worst[slice(*region)]) if penalty <= 0.5]
+    return region
+
+
+def main_blocks(blocks: list[Block], penalties: dict[str, float]) -> list[Block]:
+    """The blocks of the best-scoring contiguous region, without those whose tags have a high penalty."""
+    worst = _block_penalties(blocks, penalties)
+    region = slice(*best_region(blocks, penalties, worst))
+    return [block for block, penalty in zip(blocks[region], worst[region]) if penalty <= 0.5]
 
 
 def extract_main_text(pages: DataFrame, penalties: dict[str, float]) -> DataFrame:
