@@ -5,7 +5,8 @@ normalised (case of A-Z, white space) and hashed, and digests are grouped over
 all documents. The earliest occurrence, by document and place, stays; all
 others are repeats. Repeats that follow each other form one span, and spans of
 at least ``min_words`` words are removed, so short lines that many documents
-have by chance or by custom stay. Offsets are code points of the original
+have by chance or by custom stay. Writing without spaces is measured by its
+characters. Offsets are code points of the original
 text, end exclusive.
 
 A digest that a large part of all units share is reduced within each task
@@ -28,6 +29,8 @@ from xxhash import xxh3_128_digest
 from ledgerspan.llm.text import text_key, written
 
 MIN_WORDS = 15
+#: Where words are longer than four times this on average, as in writing without spaces, so many characters count as a word.
+_LONG = 10
 
 _UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
 
@@ -53,7 +56,7 @@ def text_units(docs: DataFrame) -> DataFrame:
                         unit.append(number)
                         start.append(m.start())
                         end.append(m.end())
-                        words.append(len(own))
+                        words.append(max(len(own), len(m[0]) // _LONG if len(m[0]) > 4 * _LONG * len(own) else 0))
                         # Lower case of bytes changes A-Z alone.
                         digest.append(xxh3_128_digest(" ".join(own).encode("utf-8", "surrogatepass").lower()))
                         number += 1

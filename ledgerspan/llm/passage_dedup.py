@@ -40,6 +40,8 @@ MIN_WORDS = 50
 
 #: Words in the hash that selects places, and places of which the least hash is kept.
 _GRAM, _CHOICE = 8, 16
+#: Words kept on either side of a suffix's first words, as every passage has a selected place so near its ends, and bytes of the hash of each.
+_BESIDE, _BYTES = _CHOICE, 4
 
 
 def _row_key():
@@ -85,13 +87,13 @@ def _suffixes(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             batch = batch.reset_index(drop=True)
             for words in wordhash.hashed_words(batch["text"]):
-                bounds, short = words.bounds(), words.hash.astype(">u2")
+                bounds, short = words.bounds(), words.hash.astype(f">u{_BYTES}")
                 out = []
                 for i in range(words.texts):
                     row, own = batch.loc[words.first + i], short[bounds[i] : bounds[i + 1]]
                     for place, key in row["places"]:
-                        before = own[max(0, place - 2 * _CHOICE) : place][::-1].tobytes()
-                        after = own[place + head : place + head + 2 * _CHOICE].tobytes()
+                        before = own[max(0, place - _BESIDE) : place][::-1].tobytes()
+                        after = own[place + head : place + head + _BESIDE].tobytes()
                         out.append((key, before, after, row["doc_id"], row["row"], place))
                 yield pd.DataFrame(out, columns=["head", "before", "after", "doc_id", "row", "place"])
 
@@ -104,15 +106,15 @@ def _suffixes(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
 
 
 def _agreeing(a: bytes, b: bytes) -> int:
-    """Leading two-byte words that agree."""
+    """Leading words that agree."""
     n = min(len(a), len(b))
-    return (8 * n - (int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length()) // 16
+    return (8 * n - (int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length()) // (8 * _BYTES)
 
 
 def _windows(row: tuple, before: int, head: int, min_words: int) -> Iterator[tuple]:
     """The window that begins ``before`` words before the place, with its hash, if the text has it."""
-    left, right = row[1][: 2 * before], row[2][: 2 * (min_words - head - before)]
-    if len(left) + len(right) == 2 * (min_words - head):
+    left, right = row[1][: _BYTES * before], row[2][: _BYTES * (min_words - head - before)]
+    if len(left) + len(right) == _BYTES * (min_words - head):
         key = xxh3_64_intdigest(row[0].to_bytes(8, signed=True) + bytes([before]) + left + right)
         start = row[5] - before
         yield row[3], row[4], start, start + min_words, None, key - 2**63

@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerspan.llm import wordhash
 from ledgerspan.llm.text import labelled_sample
@@ -133,6 +134,9 @@ def fit(texts: Sequence[str | None], good: np.ndarray) -> QualityModel:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """A model fitted to ``labels.quality``."""
     rows = labelled_sample(docs, labels, "quality", sample)
+    # An order of the texts' own, so that a model does not depend on how files hold them.
+    order = sorted((xxh3_64_intdigest(text or ""), good, i) for i, (text, good) in enumerate(zip(rows["text"], rows["quality"])))
+    rows = rows.iloc[[i for _, _, i in order]]
     return fit(list(rows["text"]), rows["quality"].to_numpy())
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -55,6 +57,13 @@ def novelty(candidate: str, around: str) -> float:
     return (len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))) / len(candidate)
 
 
+def _mixed(candidate: str) -> bool:
+    """Whether a string has letters and digits, or several capitals in a row more than once before small letters, as names seldom do."""
+    if re.search(r"[0-9]", candidate):
+        return bool(re.search(r"[A-Za-z]", candidate))
+    return len(re.findall(r"[A-Z]{2,}[a-z]", candidate)) > 1
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind."""
     if not isinstance(text, str):
@@ -62,10 +71,15 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     found = [(*m.span(), ASSIGN) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(*m.span(), ACCESS) for m in _ACCESS.finditer(text)]
     found += [(*m.span(), HEX) for m in _HEX.finditer(text)]
+    known = sorted(found)
+    reached = list(accumulate((end for _, end, _ in known), max))
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        mixed = re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0])
-        if not mixed or not _CONTEXT.search(text, max(0, start - NEAR), start) or any(a < end and start < b for a, b, _ in found):
+        if not _mixed(m[0]) or not _CONTEXT.search(text, max(0, start - NEAR), start):
+            continue
+        # Candidates do not overlap each other, and known spans that begin before this one's end reach so far.
+        before = bisect_left(known, (end,))
+        if before and reached[before - 1] > start:
             continue
         if novelty(m[0], text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= NOVELTY:
             found.append((start, end, NOVEL))
