@@ -53,21 +53,30 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines with their fields and a ``bad`` flag."""
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty lines below the header, with their text as ``__clean``."""
     clean = strip_cr(F.col("line"))
-    data = (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("__clean", clean)
-        .where(F.col("__clean") != "")
-    )
-    joined = data.join(headers(lines), "file_id", "left").withColumn("__fields", split_fields(F.col("__clean")))
+    return lines.where(F.col("line_no") > 1).withColumn("__clean", clean).where(F.col("__clean") != "")
+
+
+def _flagged(lines: DataFrame) -> DataFrame:
+    """Data lines beside their file's header columns, with their fields and a ``__bad`` flag."""
+    split = lines.withColumn("__fields", split_fields(F.col("__clean")))
     bad = (
         F.col("field_count").isNull()
         | has_unclosed_quote(F.col("__clean"))
         | (F.size("__fields") != F.col("field_count"))
     )
-    return joined.withColumn("__bad", bad)
+    return split.withColumn("__bad", bad)
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    return _flagged(_data_lines(lines).join(headers(lines), "file_id", "left"))
+
+
+def classify_lines_with_headers(lines: DataFrame) -> DataFrame:
+    """As ``classify_lines``, for lines that already carry the columns of ``headers``."""
+    return _flagged(_data_lines(lines))
 
 
 def _field(name: str):

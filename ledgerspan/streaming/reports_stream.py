@@ -1,178 +1,84 @@
 """Keeping all-months reports current as ledger rows or landing files arrive.
 
-Both streams use Structured Streaming with ``foreachBatch``. Each micro-batch
-is reduced to monthly partials (one row per month and group, exact sums) and
-written to ``<state>/batch_id=<n>`` with overwrite. The streaming checkpoint
-records which input has been processed; if a batch is replayed after a
-failure it rewrites the same folder, so no row is lost or counted twice. The
-report at any moment is a re-aggregation of the partials written so far:
-late rows simply add to the partials of their (older) month, with no
-watermark, and never drop.
-
-Keeping the running state as additive partial files rather than in the
-state store keeps executor memory flat however many months and groups
-accumulate; the partials can be compacted by re-aggregating them.
+Each stream is one aggregation of Structured Streaming: the exact sum of every
+month and group, held in Spark's state store under the query's checkpoint. The
+checkpoint also records which input has been counted, so a stopped query
+goes on where it was, without losing or repeating rows. There is no watermark:
+a late row adds to its old month. ``all_months_from_state`` reads the report
+from the checkpoint with Spark's ``statestore`` source, also while the query runs.
+
+The state has one row per month and group. For many millions of them, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
+keeps state on disk. The number of state partitions is the
+``spark.sql.shuffle.partitions`` of a query's first start.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerspan.columns import GROUP_KEYS, MONTH, MONTH_INDEX, PERIOD, UNKNOWN
+from ledgerspan.columns import AMOUNT, GROUP_KEYS, MONTH, MONTH_INDEX, PERIOD, UNKNOWN
 from ledgerspan.functions.dates import period_label
-from ledgerspan.operators.totals import merge_aggregates, monthly_partials, report_rows
-from ledgerspan.sources.csv_lines import classify_lines, split_classified
+from ledgerspan.operators.periods import with_month_index
+from ledgerspan.operators.totals import AMOUNT_SUM, report_rows
+from ledgerspan.sources.csv_lines import classify_lines_with_headers, headers, split_classified
 
-PARTIALS_SCHEMA = (
-    "month_index int, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, "
-    "amount_sum decimal(38,6), amount_count bigint, row_count bigint, batch_id bigint"
-)
+#: The lines of one file are joined to its event in so many parts, so a huge file is not one task's work.
+_PARTS_PER_FILE = 16
 
 
-def _write_partials(rows: DataFrame, state_dir: str, batch_id: int) -> None:
-    monthly_partials(rows).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+def start(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Start a query that either takes what has arrived and ends, or looks for input every minute."""
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def start_ledger_stream(
-    ledger_stream: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start maintaining monthly partials from a stream of ledger rows."""
+def start_ledger_stream(ledger_stream: DataFrame, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping monthly totals of a stream of ledger rows."""
+    totals = with_month_index(ledger_stream).groupBy(MONTH_INDEX, *GROUP_KEYS).agg(F.sum(AMOUNT).alias(AMOUNT_SUM))
+    return start(totals.writeStream.outputMode("update").format("noop"), checkpoint_dir, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_partials(batch, state_dir, batch_id)
 
-    writer = ledger_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _parsed_files(ready_events: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, malformed lines) of the files that the events name, as streams."""
+    files = ready_events.select("file_id").join(headers(lines), "file_id", "left")
+    files = files.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS_PER_FILE - 1))))
+    placed = lines.withColumn("__part", F.pmod(F.col("line_no").cast("int"), F.lit(_PARTS_PER_FILE)))
+    return split_classified(classify_lines_with_headers(files.join(placed, ["file_id", "__part"])))
 
 
 def start_ready_files_stream(
-    ready_events: DataFrame,
-    lines: DataFrame,
-    state_dir: str,
-    quarantine_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
+    ready_events: DataFrame, lines: DataFrame, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start maintaining monthly partials from a stream of ready-file events.
+    """Start keeping monthly totals of landing files, each counted as its marker appears.
 
-    ``ready_events`` streams rows with a ``file_id`` for each file as its
-    marker appears; ``lines`` is the lines table of the landing files. Each
-    batch reads and parses only the lines of its newly ready files and
-    quarantines malformed lines under the batch id. Bound the batch size with
-    the source's ``maxFilesPerTrigger``.
+    ``ready_events`` streams one row with a ``file_id`` per file; ``lines`` is the
+    lines table of the landing files. Malformed lines are left out; see ``start_quarantine_stream``.
     """
+    rows, _ = _parsed_files(ready_events, lines)
+    return start_ledger_stream(rows, checkpoint_dir, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(lines.join(batch.select("file_id").distinct(), "file_id", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows, bad = split_classified(classified)
-            bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-            _write_partials(rows, state_dir, batch_id)
-        finally:
-            classified.unpersist()
-
-    writer = ready_events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def latest_snapshot(spark: SparkSession, snapshot_root: str) -> tuple[str, int] | None:
-    """(path, last batch id) of the newest complete snapshot, or None."""
-    fs, root = _fs(spark, snapshot_root)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("upto_batch=")):
-            continue
-        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        batch = int(name[len("upto_batch="):].split("-")[0])
-        if best is None or batch > best[1]:
-            best = (status.getPath().toString(), batch)
-    return best
-
-
-def last_complete_batch(spark: SparkSession, state_dir: str) -> int | None:
-    """The newest batch up to which every batch is fully written, or None.
-
-    A batch that is being written, or written again, has no ``_SUCCESS`` file
-    yet; it and later batches have to wait.
-    """
-    fs, root = _fs(spark, state_dir)
-    if not fs.exists(root):
-        return None
-    folders = {s.getPath().getName(): s.getPath() for s in fs.listStatus(root) if s.isDirectory()}
-    last = None
-    for batch, path in sorted((int(n.removeprefix("batch_id=")), p) for n, p in folders.items() if n.startswith("batch_id=")):
-        if not fs.exists(path.suffix("/_SUCCESS")):
-            break
-        last = batch
-    return last
-
-
-def _partials_since(spark: SparkSession, state_dir: str, snapshot_root: str | None) -> DataFrame:
-    """Monthly partials of every batch: the newest snapshot plus the batches after it."""
-    last = last_complete_batch(spark, state_dir)
-    batches = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir).where(F.col("batch_id") <= F.lit(last))
-    snapshot = latest_snapshot(spark, snapshot_root) if snapshot_root else None
-    if snapshot is None:
-        return batches.drop("batch_id")
-    path, upto = snapshot
-    folded = spark.read.schema(PARTIALS_SCHEMA).parquet(path).drop("batch_id")
-    # batch_id is the partition column of the state folder, so older batches are pruned unread.
-    return folded.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id"))
-
-
-def compact_state(spark: SparkSession, state_dir: str, snapshot_root: str) -> str | None:
-    """Fold the partials of all complete batches into one snapshot; return its path.
-
-    The snapshot is the re-aggregation of the newest snapshot and the batches
-    after it, written once to ``<snapshot_root>/upto_batch=<last batch id>``.
-    Readers use only complete snapshots and skip the batches they cover, so
-    reading the report stays proportional to the report's size. Nothing is
-    deleted; older batches and snapshots remain until removed by their owner.
+
+def start_quarantine_stream(
+    ready_events: DataFrame, lines: DataFrame, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start adding the malformed lines of ready files to the table in ``quarantine_dir``, each once."""
+    _, bad = _parsed_files(ready_events, lines)
+    writer = bad.writeStream.format("parquet").option("path", quarantine_dir)
+    return start(writer, checkpoint_dir, available_now)
+
+
+def all_months_from_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """All-months report (period, keys, TOTAL) of everything that a stream has counted so far.
+
+    ``checkpoint_dir`` is that of ``start_ledger_stream`` or ``start_ready_files_stream``,
+    after its first batch.
     """
-    last = last_complete_batch(spark, state_dir)
-    if last is None:
-        return None
-    snapshot = latest_snapshot(spark, snapshot_root)
-    if snapshot is not None and snapshot[1] >= last:
-        return snapshot[0]
-    batches = spark.read.schema(PARTIALS_SCHEMA).parquet(state_dir)
-    if snapshot is not None:
-        folded_before = spark.read.schema(PARTIALS_SCHEMA).parquet(snapshot[0]).drop("batch_id")
-        source = folded_before.unionByName(
-            batches.where((F.col("batch_id") > snapshot[1]) & (F.col("batch_id") <= last)).drop("batch_id")
-        )
-    else:
-        source = batches.where(F.col("batch_id") <= last).drop("batch_id")
-    # A unique name per attempt: an interrupted compaction leaves an incomplete
-    # folder (no _SUCCESS) that readers ignore, and nothing is overwritten.
-    target = f"{snapshot_root.rstrip('/')}/upto_batch={last}-{uuid.uuid4().hex}"
-    folded = source.groupBy(MONTH_INDEX, *GROUP_KEYS).agg(*merge_aggregates()).withColumn(
-        "batch_id", F.lit(last).cast("bigint")
-    )
-    folded.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def all_months_from_state(spark: SparkSession, state_dir: str, snapshot_root: str | None = None) -> DataFrame:
-    """All-months report (period, keys, TOTAL) from the partials written so far."""
-    partials = _partials_since(spark, state_dir, snapshot_root)
-    totals = partials.groupBy(MONTH_INDEX, *GROUP_KEYS).agg(*merge_aggregates())
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    # A sum's state holds the sum so far and whether it has seen no amount yet.
+    amount = F.when(~F.col("value.isEmpty"), F.col("value.sum")).alias(AMOUNT_SUM)
+    totals = state.select("key.*", amount)
     totals = totals.withColumn(PERIOD, F.coalesce(period_label(MONTH, F.col(MONTH_INDEX)), F.lit(UNKNOWN)))
     return report_rows(totals, PERIOD)

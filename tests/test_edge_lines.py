@@ -1,14 +1,9 @@
-"""CSV lines, folder times and stream state in unusual but possible conditions."""
-
-import os
+"""CSV lines and folder times in unusual but possible conditions."""
 
 from pyspark.sql import functions as F
 
 from ledgerspan.functions.csvtext import split_fields, strip_cr
 from ledgerspan.operators.requests import run_time_text
-from ledgerspan.streaming.reports_stream import all_months_from_state, compact_state, start_ledger_stream
-
-from helpers import LEDGER_SCHEMA, rows
 
 
 def test_quoted_fields_of_any_length(spark):
@@ -34,19 +29,3 @@ def test_run_time_keeps_a_time_that_daylight_saving_skips(spark):
         ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-
-
-def test_compaction_waits_for_a_batch_that_is_being_written(spark, scratch):
-    inbox, state, snaps = (f"{scratch}/{name}" for name in ("in", "state", "snaps"))
-    for day in (1, 2):
-        data = [("US", 1, 1, 1, f"1/{day}/2018")]
-        spark.createDataFrame(data, LEDGER_SCHEMA.replace("decimal(28,6)", "int")).withColumn(
-            "BAL_AMT", F.col("BAL_AMT").cast("decimal(28,6)")
-        ).write.mode("append").parquet(inbox)
-        stream = spark.readStream.schema(LEDGER_SCHEMA).parquet(inbox)
-        start_ledger_stream(stream, state, f"{scratch}/checkpoint").awaitTermination()
-    os.rename(f"{state}/batch_id=1/_SUCCESS", f"{scratch}/later")
-    compact_state(spark, state, snaps)
-    assert [r[-1] for r in rows(all_months_from_state(spark, state, snaps))] == ["1.00"]
-    os.rename(f"{scratch}/later", f"{state}/batch_id=1/_SUCCESS")
-    assert [r[-1] for r in rows(all_months_from_state(spark, state, snaps))] == ["2.00"]

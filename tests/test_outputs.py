@@ -14,8 +14,8 @@ from ledgerspan.plans.runs import run_report, run_requests
 from ledgerspan.sinks.report_files import read_report_file, read_report_folders, write_reports
 from ledgerspan.streaming.reports_stream import (
     all_months_from_state,
-    compact_state,
     start_ledger_stream,
+    start_quarantine_stream,
     start_ready_files_stream,
 )
 
@@ -112,7 +112,7 @@ def test_rerun_after_stop_matches_single_run(spark, scratch, data_dir):
 
 def test_ledger_stream_counts_late_rows_once(spark, scratch):
     schema = LEDGER_SCHEMA + ", LOAD_TS timestamp_ntz"
-    inbox, state, ckpt = f"{scratch}/inbox", f"{scratch}/state", f"{scratch}/ckpt"
+    inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     batches = [
         [("US", 1, 1, Decimal("1.00"), "1/5/2018", dt.datetime(2018, 1, 6))],
         [("US", 1, 1, Decimal("2.00"), "2/5/2018", dt.datetime(2018, 2, 6))],
@@ -124,12 +124,12 @@ def test_ledger_stream_counts_late_rows_once(spark, scratch):
         time.sleep(0.05)
         if i == 1:
             stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-            start_ledger_stream(stream, state, ckpt).awaitTermination()
-            assert rows(all_months_from_state(spark, state)) == [
+            start_ledger_stream(stream, ckpt).awaitTermination()
+            assert rows(all_months_from_state(spark, ckpt)) == [
                 ("2018M01", "US", 1, 1, "1.00"), ("2018M02", "US", 1, 1, "2.00")]
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-    start_ledger_stream(stream, state, ckpt).awaitTermination()
-    final = rows(all_months_from_state(spark, state))
+    start_ledger_stream(stream, ckpt).awaitTermination()
+    final = rows(all_months_from_state(spark, ckpt))
     static = rows(reports.report_all(spark.read.parquet(inbox), "month"))
     assert final == static == [("2018M01", "US", 1, 1, "5.00"), ("2018M02", "US", 1, 1, "2.00"), ("UNKNOWN", "US", 1, 1, None)]
 
@@ -149,14 +149,15 @@ def test_ready_files_stream_reads_each_file_once(spark, scratch):
         "file_id bigint, line_no int, line string",
     )
     schema = "file_id bigint, path string, marker_ts timestamp_ntz"
-    inbox, state, bad, ckpt = (f"{scratch}/{n}" for n in ("inbox", "state", "bad", "ckpt"))
+    inbox, bad, ckpt = (f"{scratch}/{n}" for n in ("inbox", "bad", "ckpt"))
     events = [[(1, "/a.csv", dt.datetime(2018, 2, 1))], [(2, "/b.csv", dt.datetime(2018, 2, 2)), (3, "/c.csv", dt.datetime(2018, 3, 1))]]
     for batch in events:
         spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(inbox)
         time.sleep(0.05)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-        start_ready_files_stream(stream, lines, state, bad, ckpt).awaitTermination()
-    got = rows(all_months_from_state(spark, state))
+        start_ready_files_stream(stream, lines, ckpt).awaitTermination()
+        start_quarantine_stream(stream, lines, bad, f"{ckpt}-quarantine").awaitTermination()
+    got = rows(all_months_from_state(spark, ckpt))
     assert got == [("2018M01", "US", 1, 1, "3.00"), ("2018M02", "US", 1, 1, "4.00")]
     assert [tuple(r) for r in spark.read.parquet(bad).select("file_id", "line_no", "line").collect()] == [(2, 3, "1,US,1")]
 
@@ -180,26 +181,3 @@ def test_run_report_single_mode_and_range(spark, scratch):
         assert fh.read() == "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\n"
     with pytest.raises(ValueError):
         run_report(ledger, scratch, mode="weekly", freq="month", run_ts=run_ts)
-
-
-def test_compacted_stream_state_gives_the_same_report(spark, scratch):
-    schema = LEDGER_SCHEMA + ", LOAD_TS timestamp_ntz"
-    inbox, state, ckpt, snaps = (f"{scratch}/{n}" for n in ("inbox", "state", "ckpt", "snapshots"))
-    batches = [
-        [("US", 1, 1, Decimal("1.00"), "1/5/2018", dt.datetime(2018, 1, 6))],
-        [("US", 1, 1, Decimal("2.00"), "1/7/2018", dt.datetime(2018, 1, 8)), ("CA", 2, 1, None, "1/7/2018", dt.datetime(2018, 1, 8))],
-        [("US", 1, 1, Decimal("4.00"), "2/5/2018", dt.datetime(2018, 2, 6))],
-    ]
-    for i, batch in enumerate(batches):
-        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(inbox)
-        time.sleep(0.05)
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-        start_ledger_stream(stream, state, ckpt).awaitTermination()
-        if i == 1:
-            assert compact_state(spark, state, snaps) is not None
-    want = [("2018M01", "CA", 2, 1, None), ("2018M01", "US", 1, 1, "3.00"), ("2018M02", "US", 1, 1, "4.00")]
-    assert rows(all_months_from_state(spark, state, snaps)) == want
-    assert rows(all_months_from_state(spark, state)) == want
-    compact_state(spark, state, snaps)
-    assert rows(all_months_from_state(spark, state, snaps)) == want
-    assert len([d for d in os.listdir(snaps) if not d.startswith(".")]) == 2
