@@ -5,7 +5,8 @@ non-ASCII characters. Every run of ``window`` consecutive words of a benchmark
 item is a window; an item with fewer words is one window as a whole. The
 windows form a hash set that is broadcast to the scan of the documents. Every
 place in a document looks up the hash of its next few words there, and a hit
-counts only if all words of the window agree.
+counts only if all words of the window agree. Items of one or two words are looked
+up apart, so they do not slow the search for all others.
 
 The broadcast set has a fixed bound: a benchmark with more than
 ``windows_per_pass`` different windows is split by hash into slices, each
@@ -28,9 +29,12 @@ from ledgerspan.llm.text import small_side, text_key, written
 WINDOW = 10
 WINDOWS_PER_PASS = 500_000
 
-#: Windows are looked up by the hash of so many leading words.
+#: Windows are looked up by the hash of so many leading words; shorter ones by all their words.
 LOOKUP_WORDS = 3
 
+#: Slots of the table that tells at which words a shorter window can start.
+_SLOTS = 1 << 16
+
 #: What separates words: ASCII punctuation, space and control characters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,15 +55,34 @@ def _given(value: Column, build: Callable[[Column], Column]) -> Column:
 
 def _lookup_keys(words: Column, n: int) -> Column:
     """For every word, a hash of it and the ``n - 1`` words after it."""
+    return _given(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: _joined(hashes, n))
+
+
+def _joined(hashes: Column, n: int) -> Column:
+    keys = hashes
+    for shift in range(1, n):
+        later = F.slice(hashes, shift + 1, F.greatest(F.size(hashes) - shift, F.lit(0)))
+        keys = F.zip_with(keys, later, lambda a, b: F.xxhash64(a, b))
+    return keys
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(key, F.lit(_SLOTS)).cast("int")
+
+
+def _places(words: Column, short: dict[int, bytes]) -> Column:
+    """(start, key) of every word, and again with a shorter key where a window of so few words may start."""
+
+    def placed(hashes: Column) -> Column:
+        def keys(n: int) -> Column:
+            return F.transform(_joined(hashes, n), lambda key, i: F.struct(i.alias("start"), key.alias("key")))
+
+        def may_start(taken: bytes) -> Callable[[Column], Column]:
+            return lambda place: F.substring(F.lit(taken), _slot(place["key"]) + 1, F.lit(1)) == F.lit(b"\x01")
 
-    def joined(hashes: Column) -> Column:
-        keys = hashes
-        for shift in range(1, n):
-            later = F.slice(hashes, shift + 1, F.greatest(F.size(hashes) - shift, F.lit(0)))
-            keys = F.zip_with(keys, later, lambda a, b: F.xxhash64(a, b))
-        return keys
+        return F.concat(keys(LOOKUP_WORDS), *[F.filter(keys(n), may_start(taken)) for n, taken in short.items()])
 
-    return _given(F.transform(words, lambda w: F.xxhash64(w)), joined)
+    return _given(F.transform(words, lambda w: F.xxhash64(w)), placed)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -79,18 +102,24 @@ def window_hits(
     docs: DataFrame, windows: DataFrame, window: int = WINDOW, windows_per_pass: int = WINDOWS_PER_PASS
 ) -> DataFrame:
     """Every occurrence of a benchmark window: ``doc_id``, ``text_key``, ``start``, ``length``, ``items``."""
-    found = windows.agg(F.count(F.lit(1)), F.min(F.size("phrase"))).first()
+    leading = lambda n: F.element_at(_lookup_keys(F.slice("phrase", 1, n), n), 1)
+    keys = [F.when(F.size("phrase") >= n, leading(n)) for n in range(LOOKUP_WORDS, 0, -1)]
+    keyed = windows.withColumn("key", F.coalesce(*keys))
+    size = F.size("phrase")
+    slots = F.collect_set(F.when(size < LOOKUP_WORDS, F.struct(size.alias("n"), _slot(F.col("key")).alias("slot"))))
+    found = keyed.agg(F.count(F.lit(1)), slots).first()
     passes = -(-found[0] // windows_per_pass) or 1
-    n = min(LOOKUP_WORDS, found[1] or LOOKUP_WORDS)
-    keyed = windows.withColumn("key", F.element_at(_lookup_keys(F.slice("phrase", 1, n), n), 1))
+    short: dict[int, bytearray] = {}
+    for n, slot in found[1]:
+        short.setdefault(n, bytearray(_SLOTS))[slot] = 1
 
-    def with_keys(words: Column) -> Column:
-        return F.struct(words.alias("words"), _lookup_keys(words, n).alias("keys"))
+    def with_places(words: Column) -> Column:
+        return F.struct(words.alias("words"), _places(words, {n: bytes(t) for n, t in short.items()}).alias("places"))
 
     texts = docs.select(
-        "doc_id", text_key(F.col("text")).alias("text_key"), _given(_words(_lower_ascii(F.col("text"))), with_keys).alias("t")
+        "doc_id", text_key(F.col("text")).alias("text_key"), _given(_words(_lower_ascii(F.col("text"))), with_places).alias("t")
     )
-    places = texts.select("doc_id", "text_key", "t.words", F.posexplode("t.keys").alias("start", "key"))
+    places = texts.select("doc_id", "text_key", "t.words", F.inline("t.places"))
     # Spelled out for each word, as a lambda here would make Spark copy the words for every place.
     agree = reduce(
         Column.__and__,
