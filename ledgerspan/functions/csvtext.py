@@ -17,7 +17,7 @@ _CUT = "\uffff"
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -44,9 +44,10 @@ def has_unclosed_quote(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes; empty text becomes null."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
-    value = F.when(field.rlike(r'(?s)^".*"\z'), inner).otherwise(field)
-    return F.when(value != "", value)
+    quote = F.lit('"')
+    enclosed = F.startswith(field, quote) & F.endswith(field, quote) & (F.length(field) > 1)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), quote)
+    return F.nullif(F.when(enclosed, inner).otherwise(field), F.lit(""))
 
 
 def parse_field(text: Column, sql_type: str) -> Column:

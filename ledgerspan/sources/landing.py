@@ -10,12 +10,14 @@ lists a real directory with the Hadoop file system API.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DATA_SUFFIX = ".csv"
 MARKER_SUFFIX = ".done"
+LIST_THREADS = 8
 
 LISTING_SCHEMA = "file_id bigint, path string, bytes bigint, modified_ts timestamp_ntz"
 
@@ -53,19 +55,28 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Only file names, sizes and times reach the driver, as with any Spark file
     source; ``file_id`` is a 64-bit hash of the path. Zero-byte files are
-    listed too, which matters for empty ``.done`` markers.
+    listed too, which matters for empty ``.done`` markers. Folders are listed
+    without the files' permissions and block locations, which cost a call each.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
-    rows = []
-    if fs.exists(root_path):
-        it = fs.listFiles(root_path, True)
-        while it.hasNext():
-            status = it.next()
-            path = status.getPath().toUri().getPath()
+    root_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def entries(folder):
+        """Files of one folder, and the folders in it."""
+        files, folders = [], []
+        for status in fs.listStatus(folder):
+            if status.isDirectory():
+                folders.append(status.getPath())
+                continue
             ts = _dt.datetime.fromtimestamp(status.getModificationTime() / 1000, _dt.UTC).replace(tzinfo=None)
-            rows.append((path, int(status.getLen()), ts))
+            files.append((status.getPath().toUri().getPath(), int(status.getLen()), ts))
+        return files, folders
+
+    rows, level = [], [root_path] if fs.exists(root_path) else []
+    with ThreadPoolExecutor(LIST_THREADS) as pool:
+        while level:
+            found = list(pool.map(entries, level))
+            rows += [row for files, _ in found for row in files]
+            level = [folder for _, folders in found for folder in folders]
     listing = spark.createDataFrame(rows, "path string, bytes bigint, modified_ts timestamp_ntz")
     return listing.select(F.xxhash64("path").alias("file_id"), "path", "bytes", "modified_ts")

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+import time
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
@@ -218,6 +219,18 @@ def test_landing_directory(spark, scratch):
     assert {r["file_id"] for r in rows.collect()} == {ids[f"{root}/a.csv"], ids[f"{root}/sub/c.csv"], ids[f"{root}/sp ace/d.csv"]}
 
 
+def test_listing_needs_little_time_for_each_file(spark, scratch):
+    names = {f"{scratch}/{i % 7}/x{i}.csv.done" for i in range(4000)}
+    for folder in range(7):
+        os.mkdir(f"{scratch}/{folder}")
+    for name in names:
+        open(name, "w").close()
+    began = time.monotonic()
+    listing = list_files(spark, scratch)
+    assert time.monotonic() - began < 8
+    assert {row["path"] for row in listing.collect()} == names
+
+
 def test_line_numbers_of_split_files(spark, scratch):
     path = f"{scratch}/big.txt"
     _write(path, "".join(f"line {i}\n" for i in range(1, 20001)))
