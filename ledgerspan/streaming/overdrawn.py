@@ -11,12 +11,16 @@ not depend on how the stream is cut. ``overdrawn_alerts`` reads the last revisio
 
 Rows are expected in the order of their load times, from one batch to the next; inside
 a batch any order will do. A row that comes after a later load time of its group
-counts at that later one. Null amounts change nothing. A task holds the load times and
-amounts of one group in one batch, so ``maxFilesPerTrigger`` bounds its memory.
+counts at that later one. Null amounts change nothing.
+
+Groups are followed in lots of many groups, since a call of Python and an entry in the state
+store cost far more than the few rows that most groups have in a batch. A task holds
+the load times and amounts of one lot in one batch, so ``maxFilesPerTrigger`` bounds its memory.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from decimal import Decimal, localcontext
 
@@ -30,32 +34,40 @@ from ledgerspan.operators.totals import SUM_TYPE
 from ledgerspan.streaming.reports_stream import start
 
 _MOMENTS = f"{COUNTRY} string, {DIST} string, {BAL_TYPE} string, moment string, balance string, overdrawn boolean, revision int"
-# The balance before the latest load time, that load time, the balance since, and how often it was taken up.
-_STATE = "before string, moment string, balance string, revision int"
+# For each group of a lot, as JSON: its keys, the balance before its latest load time, that load time, the balance since,
+# and how often it was taken up.
+_STATE = "groups string"
+#: Number of lots. It is part of a checkpoint: a stream that restarts must find its groups where they were.
+LOTS = 2048
 _ALERTS = f"{COUNTRY} string, {DIST} bigint, {BAL_TYPE} int, alert_ts timestamp_ntz, balance {SUM_TYPE}, overdrawn boolean, revision int"
 
 
-def _follow_balance(key: tuple, batches: Iterator, state: GroupState) -> Iterator:
-    """One group's load times at which it becomes overdrawn, or that an earlier batch has judged too early."""
+def _follow_balances(lot: tuple, batches: Iterator, state: GroupState) -> Iterator:
+    """The load times at which groups of one lot become overdrawn, or that an earlier batch has judged too early."""
     import pandas as pd
 
-    changes: dict[str, Decimal] = {}
+    changes: dict[tuple, dict[str, Decimal]] = {}
+    told = []
     with localcontext(prec=60):
         for batch in batches:
-            for moment, amount in zip(batch["moment"], batch["amount"]):
-                changes[moment] = changes.get(moment, Decimal(0)) + Decimal(amount)
-        before, latest, balance, revision = state.get if state.exists else ("0", "", "0", 0)
-        before, balance = Decimal(before), Decimal(balance)
-        judged = {}
-        for moment in sorted(changes):
-            if moment > latest:
-                before, latest, revision = balance, moment, 0
-            elif latest not in judged:
-                revision += 1
-            balance += changes[moment]
-            judged[latest] = (str(balance), before >= 0 > balance, revision)
-        state.update((str(before), latest, str(balance), revision))
-    told = [(*key, moment, *rest) for moment, rest in judged.items() if rest[1] or rest[2]]
+            for *keys, moment, amount in zip(*[batch[c] for c in (*GROUP_KEYS, "moment", "amount")]):
+                of_group = changes.setdefault(tuple(keys), {})
+                of_group[moment] = of_group.get(moment, 0) + Decimal(amount)
+        groups = {tuple(keys): rest for keys, *rest in json.loads(state.get[0])} if state.exists else {}
+        for keys, of_group in changes.items():
+            before, latest, balance, revision = groups.get(keys, ("0", "", "0", 0))
+            before, balance = Decimal(before), Decimal(balance)
+            judged = {}
+            for moment in sorted(of_group):
+                if moment > latest:
+                    before, latest, revision = balance, moment, 0
+                elif latest not in judged:
+                    revision += 1
+                balance += of_group[moment]
+                judged[latest] = (str(balance), before >= 0 > balance, revision)
+            groups[keys] = (str(before), latest, str(balance), revision)
+            told += [(*keys, moment, *rest) for moment, rest in judged.items() if rest[1] or rest[2]]
+    state.update((json.dumps([(keys, *rest) for keys, rest in groups.items()]),))
     yield pd.DataFrame(told, columns=[*GROUP_KEYS, "moment", "balance", "overdrawn", "revision"])
 
 
@@ -69,8 +81,9 @@ def start_overdrawn_stream(
         F.date_format(LOAD_TS, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("moment"),
         F.coalesce(F.col(AMOUNT), F.lit(0)).cast("string").alias("amount"),
     )
-    moments = changes.groupBy(*GROUP_KEYS).applyInPandasWithState(
-        _follow_balance, _MOMENTS, _STATE, "append", GroupStateTimeout.NoTimeout
+    lots = changes.withColumn("lot", F.pmod(F.xxhash64(*GROUP_KEYS), F.lit(LOTS)))
+    moments = lots.groupBy("lot").applyInPandasWithState(
+        _follow_balances, _MOMENTS, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     alerts = moments.select(
         *[F.col(c).cast(LEDGER_TYPES[c]) for c in GROUP_KEYS],

@@ -6,7 +6,7 @@ import random
 import time
 from decimal import Decimal
 
-from ledgerspan.streaming.overdrawn import overdrawn_alerts, start_overdrawn_stream
+from ledgerspan.streaming.overdrawn import LOTS, overdrawn_alerts, start_overdrawn_stream
 
 from helpers import LEDGER_SCHEMA
 
@@ -57,3 +57,10 @@ def test_alert_is_taken_back_when_its_load_time_goes_on(spark, scratch):
     assert alerts_of(spark, f"{scratch}/again", [row(5, at), row(-9, at), row(4, later), row(-huge, later)]) == {
         ("US", 1, 1, at, Decimal("-4.000000")),
     }
+
+
+def test_many_groups_share_entries_of_the_state_store(spark, scratch):
+    at = dt.datetime(2018, 1, 1)
+    rows = [("US", i, 1, Decimal(i % 3 - 1), "x", at) for i in range(2 * LOTS)]
+    assert alerts_of(spark, f"{scratch}/many", [rows]) == {(*r[:3], at, Decimal(-1)) for r in rows if r[3] < 0}
+    assert spark.read.format("statestore").load(f"{scratch}/many/checkpoint").count() <= LOTS
