@@ -10,6 +10,10 @@ an earlier run of the same report. A reader never sees a half-written report,
 and rerunning a run after a stop replaces that run's reports and leaves other
 folders, and any other files, alone.
 
+A report too large to be sorted by one task is sorted in pieces by many. One task
+then reads the pieces in their order and writes them to the report's file, which takes no
+more memory however long the report is.
+
 Header-only files for reports without rows come out of the same job: the
 header rows are generated from the list of expected report names.
 """
@@ -20,6 +24,7 @@ import urllib.parse
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +38,8 @@ FILE_COLUMNS = (*GROUP_KEYS, TOTAL)
 HEADER = ",".join(FILE_COLUMNS)
 DATA_FILE = "part-00000.csv"
 STAGING = "_staging-"
+#: Reports with more rows are sorted in pieces.
+LARGE_REPORT = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,6 +72,45 @@ def _file_order() -> list[Column]:
     return [F.col("__name"), F.col("__kind")] + [F.col(c).asc_nulls_first() for c in REPORT_ORDER]
 
 
+def _once(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates(["__name", "__kind", *REPORT_ORDER])
+
+
+def _write_lines(lines: DataFrame, folder: str) -> None:
+    """Each partition's lines in file order, in a folder for each report."""
+    (
+        lines.sortWithinPartitions(*_file_order())
+        .select(F.col("__name").alias("report"), F.col("__line").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("report")
+        .text(folder)
+    )
+
+
+def _join_pieces(spark: SparkSession, pieces_dir: str, files_dir: str) -> None:
+    """Write the pieces of each report, in the order of their names, to one file."""
+    fs, pattern = _fs(spark, f"{pieces_dir}/report=*/part-*")
+    pieces: dict[str, list[str]] = {}
+    for status in fs.globStatus(pattern):
+        piece = status.getPath()
+        pieces.setdefault(piece.getParent().getName(), []).append(piece.toString())
+
+    def join(item):
+        folder, paths = item
+        texts = [spark.read.option("lineSep", "\n").text(path).select("value") for path in sorted(paths)]
+        # A single partition takes over those of the pieces one after the other.
+        (
+            reduce(DataFrame.union, texts)
+            .coalesce(1)
+            .write.option("lineSep", "\n")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .text(f"{files_dir}/{folder}")
+        )
+
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(join, pieces.items()))
+
+
 def write_reports(
     reports: DataFrame,
     out_dir: str,
@@ -97,15 +143,14 @@ def write_reports(
         rows.write.parquet(rows_dir)
         staged = spark.read.schema(rows.schema).parquet(rows_dir)
         lines = report_lines(staged, name_col, names)
-        (
-            lines.repartition("__name")
-            .dropDuplicates(["__name", "__kind", *REPORT_ORDER])
-            .sortWithinPartitions(*_file_order())
-            .select(F.col("__name").alias("report"), F.col("__line").alias("value"))
-            .write.mode("errorifexists")
-            .partitionBy("report")
-            .text(f"{staging}/files")
-        )
+        sizes = staged.groupBy(F.col(name_col).alias("name")).count()
+        large = [row["name"] for row in sizes.where(F.col("count") > LARGE_REPORT).collect()]
+        is_large = F.coalesce(F.col("__name").isin(large), F.lit(False))
+        _write_lines(_once(lines.where(~is_large).repartition("__name")), f"{staging}/files")
+        if large:
+            pieces = _once(lines.where(is_large)).repartitionByRange(*_file_order())
+            _write_lines(pieces, f"{staging}/pieces")
+            _join_pieces(spark, f"{staging}/pieces", f"{staging}/files")
         return publish(spark, f"{staging}/files", out_dir, on_published)
     finally:
         # The staging folder was made by this call, whatever happened since.

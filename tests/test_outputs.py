@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import random
 import time
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspan.operators import reports
 from ledgerspan.plans.runs import run_report, run_requests
+from ledgerspan.sinks import report_files
 from ledgerspan.sinks.report_files import read_report_file, read_report_folders, write_reports
 from ledgerspan.streaming.reports_stream import (
     all_months_from_state,
@@ -181,3 +183,28 @@ def test_run_report_single_mode_and_range(spark, scratch):
         assert fh.read() == "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL\n"
     with pytest.raises(ValueError):
         run_report(ledger, scratch, mode="weekly", freq="month", run_ts=run_ts)
+
+
+def test_large_report_is_sorted_in_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(report_files, "LARGE_REPORT", 500)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    keys = [(c, d, b) for c in (None, "", "a\rb", "US", "é, x") for d in (None, *range(150)) for b in (None, 1, 2)]
+    table = [("L", *k, "1.00") for k in keys] + [("S", "US", 1, 1, "2.00")]
+    shuffled = random.Random(3).sample(table + table[:99], len(table) + 99)
+    reports = spark.createDataFrame(shuffled, "report_name string, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, TOTAL string")
+    plans = []
+    join = report_files._join_pieces
+    monkeypatch.setattr(report_files, "_join_pieces", lambda *a: (plans.append(len(glob.glob(f"{a[1]}/report=L/part-*"))), join(*a)))
+    try:
+        assert sorted(write_reports(reports, f"{scratch}/cut")) == ["L", "S"]
+    finally:
+        spark.conf.unset(merge)
+    assert plans[0] > 1
+    monkeypatch.setattr(report_files, "LARGE_REPORT", 10**9)
+    write_reports(reports, f"{scratch}/whole")
+    for name in "LS":
+        assert [f for f in os.listdir(f"{scratch}/cut/{name}") if f[0] != "."] == ["part-00000.csv"]
+        cut, whole = (open(f"{scratch}/{run}/{name}/part-00000.csv", "rb").read() for run in ("cut", "whole"))
+        assert cut == whole
+    assert whole.count(b"\n") == 2
