@@ -1,21 +1,20 @@
 """Writing reports as one headered CSV file per report folder.
 
-All reports of a run are written by one Spark job: rows are rendered to CSV
-text with built-in expressions, each report gets a header row, rows are
-hash-partitioned by report name (so one task writes each report's single
-file) and sorted within the partition into file order. The job writes into a
-private staging folder; each report is then published by renaming its one
-data file into ``<out>/<report name>/``, atomically replacing the data file of
+All reports of a run are written by one Spark job: each report gets a header
+row, rows are dealt out to tasks in file order, as many tasks as their number
+asks for, sorted there and rendered to CSV text with built-in expressions. The
+job writes into a private staging folder; each report is then published by
+renaming its one data file into ``<out>/<report name>/``, atomically replacing the data file of
 an earlier run of the same report. A reader never sees a half-written report,
 and rerunning a run after a stop replaces that run's reports and leaves other
 folders, and any other files, alone.
 
-A report too large to be sorted by one task is sorted in pieces by many. One task
-then reads the pieces in their order and writes them to the report's file, which takes no
+A report lies in one task, next to others, unless it is too large to be sorted there.
+Such a report is sorted in pieces by many tasks. One task then reads the pieces in their order and writes them to the report's file, which takes no
 more memory however long the report is.
 
 Header-only files for reports without rows come out of the same job: the
-header rows are generated from the list of expected report names.
+header rows are generated from the names of the reports found and expected.
 """
 
 from __future__ import annotations
@@ -28,9 +27,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerspan.columns import GROUP_KEYS, LEDGER_TYPES, REPORT_ORDER, TOTAL
-from ledgerspan.functions.csvtext import csv_line, split_fields, unquote
+from ledgerspan.functions.csvtext import csv_field, split_fields, unquote
 from ledgerspan.sources.files import with_line_numbers
 from ledgerspan.sources.records import read_records
 
@@ -38,8 +38,10 @@ FILE_COLUMNS = (*GROUP_KEYS, TOTAL)
 HEADER = ",".join(FILE_COLUMNS)
 DATA_FILE = "part-00000.csv"
 STAGING = "_staging-"
-#: Reports with more rows are sorted in pieces.
+#: Reports with more rows are sorted in pieces. A task sorts about half as many rows.
 LARGE_REPORT = 1_000_000
+#: Fewer rows than this are not worth a task of their own.
+SMALL_TASK = 20_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,55 +50,58 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def report_lines(reports: DataFrame, name_col: str, names: DataFrame | None = None) -> DataFrame:
-    """(name, __kind, order keys..., line): header and data lines of every report."""
-    data = reports.select(
-        F.col(name_col).alias("__name"),
-        F.lit(1).alias("__kind"),
-        *[F.col(c) for c in REPORT_ORDER],
-        csv_line(*[F.col(c) for c in FILE_COLUMNS]).alias("__line"),
-    )
-    named = reports.select(F.col(name_col).alias("__name"))
-    if names is not None:
-        named = named.unionByName(names.select(F.col(name_col).alias("__name")))
-    header = named.distinct().select(
-        "__name",
-        F.lit(0).alias("__kind"),
-        *[F.lit(None).cast(reports.schema[c].dataType).alias(c) for c in REPORT_ORDER],
-        F.lit(HEADER).alias("__line"),
-    )
-    return header.unionByName(data)
-
-
-def _file_order() -> list[Column]:
-    return [F.col("__name"), F.col("__kind")] + [F.col(c).asc_nulls_first() for c in REPORT_ORDER]
+def _field(reports: DataFrame, name: str) -> Column:
+    """A CSV field. Numbers never need quotes."""
+    column = F.col(name)
+    return csv_field(column) if reports.schema[name].dataType == StringType() else F.coalesce(column.cast("string"), F.lit(""))
 
 
-def _once(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["__name", "__kind", *REPORT_ORDER])
+def _write_pieces(reports: DataFrame, name_col: str, counts: dict[str, int], folder: str) -> None:
+    """Header and rows of every report in file order, in a folder for each report.
 
-
-def _write_lines(lines: DataFrame, folder: str) -> None:
-    """Each partition's lines in file order, in a folder for each report."""
+    ``counts`` has the number of rows of every report, those without rows included.
+    Rows are dealt out by report, and those of a large report by file order too. They
+    are then sorted once, which also brings together rows that several requests share.
+    """
+    spark = reports.sparkSession
+    name = F.col("__name")
+    data = reports.select(F.col(name_col).alias("__name"), F.lit(1).alias("__kind"), *FILE_COLUMNS)
+    header = spark.createDataFrame([(n,) for n in counts], "__name string").select(
+        "__name", F.lit(0).alias("__kind"), *[F.lit(None).cast(reports.schema[c].dataType).alias(c) for c in FILE_COLUMNS]
+    )
+    large = [n for n, count in counts.items() if count > LARGE_REPORT]
+    cuts = {f"__cut_{c}": F.when(name.isin(large), F.col(c)) for c in REPORT_ORDER} if large else {}
+    rows = sum(counts.values())
+    tasks = max(2 * rows // LARGE_REPORT, min(rows // SMALL_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))) + 1
+    dealt = header.unionByName(data).withColumns(cuts).repartitionByRange(tasks, "__name", *cuts)
+    order = ["__name", *cuts, "__kind", *REPORT_ORDER]
+    line = F.when(F.col("__kind") == 0, F.lit(HEADER)).otherwise(F.concat_ws(",", *[_field(reports, c) for c in FILE_COLUMNS]))
     (
-        lines.sortWithinPartitions(*_file_order())
-        .select(F.col("__name").alias("report"), F.col("__line").alias("value"))
-        .write.mode("errorifexists")
+        dealt.groupBy(*order)
+        .agg(F.first(TOTAL).alias(TOTAL))
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+        .select(name.alias("report"), line.alias("value"))
+        .write.option("lineSep", "\n")
         .partitionBy("report")
         .text(folder)
     )
 
 
 def _join_pieces(spark: SparkSession, pieces_dir: str, files_dir: str) -> None:
-    """Write the pieces of each report, in the order of their names, to one file."""
+    """Bring each report into one file: its pieces in the order of their names, or its only piece as it is."""
     fs, pattern = _fs(spark, f"{pieces_dir}/report=*/part-*")
     pieces: dict[str, list[str]] = {}
     for status in fs.globStatus(pattern):
         piece = status.getPath()
         pieces.setdefault(piece.getParent().getName(), []).append(piece.toString())
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(Path(files_dir))
 
     def join(item):
         folder, paths = item
+        if len(paths) == 1:
+            fs.rename(Path(paths[0]).getParent(), Path(files_dir, folder))
+            return
         texts = [spark.read.option("lineSep", "\n").text(path).select("value") for path in sorted(paths)]
         # A single partition takes over those of the pieces one after the other.
         (
@@ -142,15 +147,10 @@ def write_reports(
         rows_dir = rows_dir or f"{staging}/rows"
         rows.write.parquet(rows_dir)
         staged = spark.read.schema(rows.schema).parquet(rows_dir)
-        lines = report_lines(staged, name_col, names)
-        sizes = staged.groupBy(F.col(name_col).alias("name")).count()
-        large = [row["name"] for row in sizes.where(F.col("count") > LARGE_REPORT).collect()]
-        is_large = F.coalesce(F.col("__name").isin(large), F.lit(False))
-        _write_lines(_once(lines.where(~is_large).repartition("__name")), f"{staging}/files")
-        if large:
-            pieces = _once(lines.where(is_large)).repartitionByRange(*_file_order())
-            _write_lines(pieces, f"{staging}/pieces")
-            _join_pieces(spark, f"{staging}/pieces", f"{staging}/files")
+        counts = {} if names is None else {row[0]: 0 for row in names.select(name_col).distinct().collect()}
+        counts |= {row[0]: row[1] for row in staged.groupBy(name_col).count().collect()}
+        _write_pieces(staged, name_col, counts, f"{staging}/pieces")
+        _join_pieces(spark, f"{staging}/pieces", f"{staging}/files")
         return publish(spark, f"{staging}/files", out_dir, on_published)
     finally:
         # The staging folder was made by this call, whatever happened since.

@@ -208,3 +208,21 @@ def test_large_report_is_sorted_in_pieces(spark, scratch, monkeypatch):
         cut, whole = (open(f"{scratch}/{run}/{name}/part-00000.csv", "rb").read() for run in ("cut", "whole"))
         assert cut == whole
     assert whole.count(b"\n") == 2
+
+
+def test_no_task_sorts_many_reports_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(report_files, "LARGE_REPORT", 400)
+    reports = spark.range(12_000).selectExpr(
+        "concat('R', id % 40) AS report_name", "'US' AS TRX_ISO_CNTRY_CD", "id AS DIST_ID", "1 AS BAL_TYPE_ID", "'1.00' AS TOTAL"
+    )
+    tasks = {}
+
+    def count(session, pieces_dir, files_dir, join=report_files._join_pieces):
+        for piece in glob.glob(f"{pieces_dir}/report=*/part-*"):
+            task = os.path.basename(piece).split("-")[1]
+            tasks[task] = tasks.get(task, 0) + sum(1 for _ in open(piece))
+        join(session, pieces_dir, files_dir)
+
+    monkeypatch.setattr(report_files, "_join_pieces", count)
+    assert len(write_reports(reports, scratch)) == 40
+    assert sum(tasks.values()) == 12_040 and max(tasks.values()) <= 1_000
