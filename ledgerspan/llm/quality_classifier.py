@@ -70,7 +70,8 @@ class QualityModel:
         return total / np.maximum(count, 1)[:, None]
 
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
-        return _sigmoid(_forward(self.layers, self.pooled(texts))[1] / self.temperature)
+        # The last bits of a matrix product depend on how many texts are scored together.
+        return _sigmoid(np.round(_forward(self.layers, self.pooled(texts))[1] / self.temperature, 9))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
