@@ -4,7 +4,7 @@ pushed-down filters and pruned columns."""
 import datetime as dt
 from decimal import Decimal
 
-from ledgerspan.operators import reports
+from ledgerspan.operators import reports, totals
 from ledgerspan.plans.requested import requested_reports
 
 from helpers import LEDGER_SCHEMA, rows
@@ -56,3 +56,20 @@ def test_year_to_date_adds_up_before_it_spreads_sums_over_reports(spark):
     ]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[: plan.index("BroadcastHashJoin")]
+
+
+def test_a_larger_ledger_is_summed_in_more_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(totals, "SMALL_TASK", 10**9)
+    ledger = spark.read.parquet(f"{data_dir}/sf0.001/bal_ledger.parquet")
+    n = ledger.count()
+    tasks = totals.ledger_tasks(ledger, 100)
+    assert tasks == n // 100 + 1 and totals.ledger_tasks(ledger.union(ledger), 100) == 2 * n // 100 + 1
+    requests = spark.read.parquet(f"{data_dir}/sf0.001/report_requests.parquet")
+    for found in (reports.report_all(ledger, "quarter", tasks=tasks), requested_reports(ledger, requests, tasks=tasks)):
+        found.collect()
+        plan = _final_plan(found)
+        # Rows are dealt out once, and no later sum or join moves them again.
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
+        assert "DIST_ID" not in "".join(line for line in plan.split("\n") if " Exchange hashpartitioning" in line and "BY_NUM" not in line)
+    assert rows(reports.report_all(ledger, "quarter", tasks=tasks)) == rows(reports.report_all(ledger, "quarter"))
+    assert rows(requested_reports(ledger, requests, tasks=tasks)) == rows(requested_reports(ledger, requests))
