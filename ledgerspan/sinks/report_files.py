@@ -41,6 +41,8 @@ DATA_FILE = "part-00000.csv"
 STAGING = "_staging-"
 #: Reports with more rows are sorted in pieces. A task sorts about half as many rows.
 LARGE_REPORT = 1_000_000
+#: Rows that are read back are numbered in blocks of this many lines.
+BLOCK_LINES = 100_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -251,14 +253,21 @@ def read_report_folders(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_report_rows(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """Data rows of the named reports as their files hold them: report_name, file_row (from 1) and the file's columns.
 
-    Rows are numbered report by report, as a report's single file is written by one task too.
+    Rows are numbered in blocks of lines, so that no task sorts a whole report.
     """
     if not names:
         types = ", ".join(f"{c} {LEDGER_TYPES.get(c, 'string')}" for c in FILE_COLUMNS)
         return spark.createDataFrame([], f"report_name string, file_row bigint, {types}")
     records = _report_records(spark, [f"{out_dir.rstrip('/')}/{name}/{DATA_FILE}" for name in names]).where("line_no > 1")
-    row = F.row_number().over(Window.partitionBy("report_name").orderBy("line_no")).cast("bigint")
-    fields = records.select("report_name", row.alias("file_row"), split_fields(F.col("line")).alias("fields"))
+    records = records.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    earlier = Window.partitionBy("report_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = records.groupBy("report_name", "block").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each block.
+    blocks = counts.select("report_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = records.repartition(task_count(spark, records.count()), "report_name", "block").join(F.broadcast(blocks), ["report_name", "block"])
+    in_block = F.row_number().over(Window.partitionBy("report_name", "block").orderBy("line_no"))
+    row = (F.col("before") + in_block).cast("bigint")
+    fields = placed.select("report_name", row.alias("file_row"), split_fields(F.col("line")).alias("fields"))
     return fields.select(
         "report_name",
         "file_row",

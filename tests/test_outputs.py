@@ -226,3 +226,19 @@ def test_no_task_sorts_many_reports_at_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(report_files, "_join_pieces", count)
     assert len(write_reports(reports, scratch)) == 40
     assert sum(tasks.values()) == 12_040 and max(tasks.values()) <= 1_000
+
+
+def test_read_back_rows_are_numbered_across_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(report_files, "BLOCK_LINES", 4)
+    # Made-up country text with a line break, which takes two lines of the file.
+    table = [("R", "A\nB" if i % 3 == 0 else "C", i, 1, "1.00") for i in range(30)] + [("S", "US", 1, 1, "2.00")]
+    reports = spark.createDataFrame(table, "report_name string, TRX_ISO_CNTRY_CD string, DIST_ID bigint, BAL_TYPE_ID int, TOTAL string")
+    names = write_reports(reports, scratch)
+    found = report_files.read_report_rows(spark, scratch, names)
+    in_order = sorted(table, key=lambda r: (r[0], r[1], r[2]))
+    numbers = [*range(1, 31), 1]
+    assert sorted(map(tuple, found.collect())) == sorted((r[0], n, *r[1:]) for n, r in zip(numbers, in_order))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(report_name" in plan and "block" in plan
+    header = "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,TOTAL"
+    assert rows(read_report_folders(spark, scratch)) == [("R", 30, header), ("S", 1, header)]
