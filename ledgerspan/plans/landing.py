@@ -56,17 +56,17 @@ def landing_dir_report(
     return report_of(rows, mode, freq, as_of)
 
 
-def report_of(rows: DataFrame, mode: str, freq: str, as_of: _dt.date | None) -> DataFrame:
+def report_of(rows: DataFrame, mode: str, freq: str, as_of: _dt.date | None, tasks: int | None = None) -> DataFrame:
     """The report of a mode (last, upto or all) and frequency over ledger rows."""
     mode = (mode or "").strip().lower()
     if mode == "all":
-        return report_all(rows, freq)
+        return report_all(rows, freq, tasks=tasks)
     if as_of is None:
         raise ValueError(f"mode {mode!r} needs as_of")
     if mode == "last":
-        return report_last(rows, freq, as_of)
+        return report_last(rows, freq, as_of, tasks=tasks)
     if mode == "upto":
-        return report_upto(rows, freq, as_of)
+        return report_upto(rows, freq, as_of, tasks=tasks)
     raise ValueError(f"mode must be last, upto or all, not {mode!r}")
 
 
