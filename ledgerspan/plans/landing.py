@@ -25,6 +25,8 @@ TABLE_SCHEMA = (
     "BAL_TYPE_ID int, BAL_AMT decimal(28,6), TRX_DT string"
 )
 QUARANTINE_SCHEMA = "file_id bigint, line_no int, line string"
+#: A task writes the quarantined lines of about this many files. Making a file takes longer than filling it.
+FILES_PER_TASK = 200
 
 
 def ready_ledger(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +128,8 @@ def load_ledger_table(
     replaces its partition instead of adding duplicates. Loaded files, also
     those without a single good row, are listed in a register beside the table
     and skipped by later runs. Bad lines go to a quarantine table with the same
-    partitioning. Rows are gathered by file before they are written, so a small
+    partitioning; as these are few, they are dealt out by the number of files, not
+    by their size. Rows are gathered by file before they are written, so a small
     file becomes one Parquet file; adaptive execution splits a large one.
 
     By default all pending files are loaded by one job, which reads the lines
@@ -147,7 +150,7 @@ def load_ledger_table(
         try:
             rows, bad = split_classified(classified)
             (
-                bad.hint("rebalance", "file_id").write.mode("overwrite")
+                bad.repartition(n_pending // n_batches // FILES_PER_TASK + 1, "file_id").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file_id")
                 .parquet(quarantine_dir)

@@ -1,6 +1,7 @@
 """CSV extracts: parsing against a plain-Python reading, quarantine, headers, ready markers."""
 
 import datetime as dt
+import glob
 import os
 import re
 import time
@@ -8,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
+from ledgerspan.plans import landing as landing_plan
 from ledgerspan.plans.landing import load_ledger_table, read_ledger_table, read_quarantine, ready_ledger
 from ledgerspan.sources import csv_lines
 from ledgerspan.sources.files import read_ledger_csv, read_lines, read_ready_ledger
@@ -283,3 +285,18 @@ def test_read_csv_folder(spark, scratch):
     rows = read_ledger_csv(spark, [folder])
     got = sorted((r["TRX_ISO_CNTRY_CD"], r["DIST_ID"], str(r["BAL_AMT"]), r["TRX_DT"]) for r in rows.collect())
     assert got == [("CA", 2, "2.500000", "2/5/2018"), ("US", 1, "1.500000", "1/5/2018")]
+
+
+def test_quarantined_lines_of_many_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing_plan, "FILES_PER_TASK", 3)
+    # Made-up extracts for the test, each with one good and one deliberately malformed line.
+    header = "TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT"
+    text = [(f, n, line) for f in range(24) for n, line in enumerate((header, "US,1,1,1.00,1/5/2018", "US,1"), 1)]
+    files = [(2 * f + i, f"/in/{f}.csv{end}", 1, dt.datetime(2018, 1, 6)) for f in range(24) for i, end in ((0, ""), (1, ".done"))]
+    listing = spark.createDataFrame(files, "file_id bigint, path string, bytes bigint, modified_ts timestamp_ntz")
+    lines = spark.createDataFrame([(2 * f, n, line) for f, n, line in text], "file_id bigint, line_no int, line string")
+    assert landing_plan.load_ledger_table(listing, lines, f"{scratch}/table", f"{scratch}/bad") == 24
+    found = landing_plan.read_quarantine(spark, f"{scratch}/bad").collect()
+    assert sorted(map(tuple, found)) == [(2 * f, 3, "US,1") for f in range(24)]
+    tasks = {os.path.basename(part).split("-")[1] for part in glob.glob(f"{scratch}/bad/file_id=*/part-*")}
+    assert len(tasks) > 1
