@@ -300,3 +300,20 @@ def test_quarantined_lines_of_many_files_are_written_by_several_tasks(spark, scr
     assert sorted(map(tuple, found)) == [(2 * f, 3, "US,1") for f in range(24)]
     tasks = {os.path.basename(part).split("-")[1] for part in glob.glob(f"{scratch}/bad/file_id=*/part-*")}
     assert len(tasks) > 1
+
+
+def test_mounted_folder_is_listed_without_a_hadoop_call_for_each_file(spark, scratch, monkeypatch):
+    for i in range(600):
+        _write(f"{scratch}/{i % 3}/x {i}.csv{'.done' if i % 2 else ''}", "x" * i)
+    _write(f"{scratch}/0/.x 0.csv.crc", "x")
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: sent.append(1) or send(*args, **more))
+    listing = list_files(spark, scratch)
+    assert len(sent) < 600
+    stats = {path: os.stat(path) for path in glob.glob(f"{scratch}/*/*")}
+    found = {r["path"]: (r["bytes"], r["modified_ts"]) for r in listing.collect()}
+    assert found.keys() == stats.keys()
+    for path, (size, modified) in found.items():
+        assert size == stats[path].st_size
+        assert abs(modified.replace(tzinfo=dt.UTC).timestamp() - stats[path].st_mtime) < 0.002
