@@ -41,12 +41,16 @@ def _trim(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: expected field count, column ``names`` and 1-based position of each ledger column (0 if absent)."""
-    first = lines.where(F.col("line_no") == 1).select("file_id", split_fields(strip_cr(F.col("line"))).alias("h"))
+def headers(lines: DataFrame, *carried: str) -> DataFrame:
+    """One row per file: expected field count, column ``names`` and 1-based position of each ledger column (0 if absent).
+
+    ``carried`` names more columns of the header lines to keep.
+    """
+    first = lines.where(F.col("line_no") == 1).select("file_id", *carried, split_fields(strip_cr(F.col("line"))).alias("h"))
     names = F.transform(F.col("h"), lambda x: F.upper(_trim(F.coalesce(unquote(x), F.lit("")))))
     return first.select(
         "file_id",
+        *carried,
         F.size("h").alias("field_count"),
         names.alias("names"),
         *[F.array_position(names, F.lit(c)).cast("int").alias(f"pos_{c}") for c in LEDGER_COLUMNS],

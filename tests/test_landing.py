@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import gzip
 import os
 import re
 import time
@@ -317,3 +318,37 @@ def test_mounted_folder_is_listed_without_a_hadoop_call_for_each_file(spark, scr
     for path, (size, modified) in found.items():
         assert size == stats[path].st_size
         assert abs(modified.replace(tzinfo=dt.UTC).timestamp() - stats[path].st_mtime) < 0.002
+
+
+def test_small_extracts_are_read_once_and_like_large_ones(spark, scratch):
+    # Made-up extracts for the test, with deliberately odd bytes and line ends.
+    header = b"TRX_ISO_CNTRY_CD,DIST_ID,BAL_TYPE_ID,BAL_AMT,TRX_DT"
+    files = {
+        "mark": b"\xef\xbb\xbf" + header + b"\nUS,1,1,1.00,1/5/2018\n",
+        "latin": header + b"\nM\xe9xico,2,1,2.00,1/5/2018\nM\xe9xico,2\n",
+        "open": header + b"\r\nUS,3,1,3.00,1/5/2018\r\n\r\n\nUS,4,1,4.00,1/5/2018",
+        "utf": header + "\nÖsterreich 東,5,1,5.00,1/5/2018\n\n".encode(),
+        "empty": b"",
+        "break": b"\n",
+        "header": header,
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}.csv", "wb") as fh:
+            fh.write(text)
+    with gzip.open(f"{scratch}/packed.csv.gz", "wb") as fh:
+        fh.write(header + b"\nUS,6,1,6.00,1/5/2018\n")
+    plain = [f"{scratch}/{name}.csv" for name in files]
+
+    def found():
+        lines = read_lines(spark, [scratch]).select("path", "line_no", F.hex("line"))
+        return sorted(map(tuple, lines.collect())), sorted(map(tuple, read_ledger_csv(spark, [scratch]).collect()))
+
+    small = found()
+    assert len(small[0]) == 17 and sorted(r[3] for r in small[1]) == [1, 2, 3, 4, 5, 6]
+    plan = read_ledger_csv(spark, plain)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    try:
+        assert found() == small
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
